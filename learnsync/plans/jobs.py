@@ -22,7 +22,7 @@ from learnsync.plans.outbox import read_outbox, write_outbox
 from learnsync.plans.staging import DEFAULT_RUN_MS, Staging
 from learnsync.session import configure, fresh_folder
 from learnsync.sources import crm, lms
-from learnsync.sources.tables import SyncTables, load_tables
+from learnsync.sources.tables import SyncTables, load_tables, table_path
 
 DEFAULT_BATCH_SIZE = payloads.DEFAULT_BATCH_SIZE
 
@@ -450,3 +450,51 @@ def run_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _tables(spark, data_dir)
     result = run_plan.run_sync(spark, tables, fresh_folder(spark, "sync"))
     return result.outbox(spark)
+
+
+# ----------------------------------------------------------------------------- streaming
+
+
+def stream_learner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learner listing consumed as a stream; newest record per learner with its action."""
+    from learnsync import streaming
+
+    tables = _tables(spark, data_dir)
+    return streaming.stream_learner_changes(
+        spark, table_path(data_dir, "learner_listing"), tables.contact_map, fresh_folder(spark, "learner-stream")
+    )
+
+
+def stream_timeline_completers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit timeline consumed as a stream against the static course documents."""
+    from learnsync import streaming
+
+    st = _staging(spark, data_dir)
+    return streaming.stream_timeline_completers(
+        spark, table_path(data_dir, "unit_timeline"), st.units, fresh_folder(spark, "timeline-stream")
+    )
+
+
+def stream_ack_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM responses consumed as a stream, merged into the id maps batch by batch."""
+    from learnsync import streaming
+
+    t = _tables(spark, data_dir)
+    return streaming.stream_ack_merge(
+        spark,
+        table_path(data_dir, "crm_responses"),
+        t.contact_map,
+        t.course_map,
+        t.enrollment_map,
+        fresh_folder(spark, "ack-stream"),
+    )
+
+
+def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed learner listing files consumed as a stream, one sync run per micro-batch."""
+    from learnsync import streaming
+
+    tables = _tables(spark, data_dir)
+    return streaming.stream_sync(
+        spark, table_path(data_dir, "learner_listing"), tables, fresh_folder(spark, "sync-stream")
+    )

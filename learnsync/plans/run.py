@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from learnsync.operators import idmaps, payloads, reconcile
+from learnsync.operators import changes, idmaps, payloads, reconcile
 from learnsync.operators.changes import read_watermark
 from learnsync.operators.entities import CONTACTS, COURSES, ENROLLMENTS, EntitySpec
 from learnsync.plans.outbox import read_outbox, write_outbox
@@ -102,31 +102,39 @@ def run_sync(
     work_root: str,
     run_ms: int = DEFAULT_RUN_MS,
     on_step: Callable[[str], None] | None = None,
+    version: int | None = None,
+    learner_watermark: int | None = None,
+    run_id: str | None = None,
 ) -> RunResult:
     """Run one sync over ``tables`` with state, staging and outbox under ``work_root``.
 
     The first run starts from the id maps, cursor and template options in ``tables``; later
-    runs start from the newest committed state version.  ``on_step`` is called with the name
-    of each finished step (``staged``, ``outbox:<entity>``, ``state-written``, ``committed``).
+    runs start from the newest committed state version.  ``version`` pins the version to
+    build (its predecessor is read), which makes a repeated micro-batch rebuild the same
+    version.  ``learner_watermark`` overrides the watermark for learners only (a stream passes
+    0: every landed learner row is a change).  ``on_step`` is called with the name of each
+    finished step (``staged``, ``outbox:<entity>``, ``state-written``, ``committed``).
     """
     step = on_step or (lambda name: None)
     root = work_root.rstrip("/")
     store = StateStore(spark, f"{root}/state")
-    current = store.latest_version()
+    current = store.latest_version() if version is None else (version - 1 if version > 1 else None)
     if current is None:
         long_maps = idmaps.long_maps(tables.contact_map, tables.course_map, tables.enrollment_map)
         watermark = read_watermark(tables.sync_cursor)
         catalog = lms.scan_template_catalog(tables.template_options)
         ledger = None
-        version = 1
+        version = 1 if version is None else version
     else:
         long_maps = store.read("maps", current)
         watermark = read_watermark(store.read("watermark", current))
         catalog = store.read("catalog", current)
         ledger = store.read("ledger", current)
         version = current + 1
-    run_id = f"run-{version:06d}"
+    run_id = run_id or f"run-{version:06d}"
     staging = Staging(spark, tables, run_ms=run_ms, watermark=watermark, catalog=catalog)
+    if learner_watermark is not None:
+        staging.changed = changes.changed_users(staging.users, learner_watermark)
 
     # 1. stage
     for name, frame in staging.staged().items():
