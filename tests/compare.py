@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import html
 import json
 import math
 from collections import Counter
@@ -27,6 +28,7 @@ JSON_COLUMNS = {"payload", "body"}
 def duckdb_rows(data_dir, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.create_function("decode_html_entities", html.unescape, ["VARCHAR"], "VARCHAR", null_handling="special")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     cur = con.execute(sql)
