@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnsync.operators.entities import record_key_of
+from learnsync.session import checkpoint_root
 
 LONG_COLUMNS = ["entity", "record_key", "user_id", "course_id", "remote_id"]
 LEDGER_COLUMNS = [*LONG_COLUMNS, "at"]
@@ -94,12 +95,20 @@ def apply_acks(long: DataFrame, acks: DataFrame, ledger: DataFrame | None = None
     given maps hold it, ``claimed`` when an earlier ack does.  Among a key's accepted claims the
     latest wins; it replaces the key's map row.  Other map rows stay, NULL ids included; nothing
     is deleted.
+
+    The acks of one application are few compared with the maps, so they are parsed once and
+    checkpointed, and the maps and the ledger are only probed for the ids and keys they name
+    (semi joins the optimizer can broadcast); each large input is read in one pass per use.
     """
+    checkpoint_root(acks.sparkSession)
     ledger = seed_ledger(long) if ledger is None else ledger
-    fresh = distinct_acks(acks).join(
-        ledger.select("entity", "record_key", "remote_id"), ["entity", "record_key", "remote_id"], "left_anti"
-    )
-    claims = ledger.select(*LEDGER_COLUMNS).unionByName(fresh.select(*LEDGER_COLUMNS))
+    incoming = distinct_acks(acks).checkpoint()
+    ack_keys = ["entity", "record_key", "remote_id"]
+    seen = ledger.join(incoming.select(*ack_keys), ack_keys, "left_semi").select(*ack_keys)
+    fresh = incoming.join(seen, ack_keys, "left_anti")
+    ids = fresh.select("entity", "remote_id").distinct()
+    relevant = ledger.join(ids, ["entity", "remote_id"], "left_semi")
+    claims = relevant.select(*LEDGER_COLUMNS).unionByName(fresh.select(*LEDGER_COLUMNS))
     owners = claims.groupBy("entity", "remote_id").agg(
         F.min(F.struct("at", "record_key")).alias("_first"),
         F.count_distinct(F.when(F.col("at.phase") == MAP_PHASE, F.col("record_key"))).alias("_map_keys"),
@@ -119,7 +128,8 @@ def apply_acks(long: DataFrame, acks: DataFrame, ledger: DataFrame | None = None
     ).select("entity", "record_key", "_m.user_id", "_m.course_id", "_m.remote_id")
     kept = long.join(latest.select("entity", "record_key"), ["entity", "record_key"], "left_anti")
     maps = kept.select(*LONG_COLUMNS).unionByName(latest.select(*LONG_COLUMNS))
-    return AckResult(maps=maps, rejected=rejected, ledger=claims, accepted=accepted)
+    new_ledger = ledger.select(*LEDGER_COLUMNS).unionByName(fresh.select(*LEDGER_COLUMNS))
+    return AckResult(maps=maps, rejected=rejected, ledger=new_ledger, accepted=accepted)
 
 
 def id_map_violations(long: DataFrame) -> DataFrame:

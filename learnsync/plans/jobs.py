@@ -19,6 +19,7 @@ from learnsync.operators.entities import CONTACTS, COURSES, ENROLLMENTS
 from learnsync.operators.templates import with_template_parts
 from learnsync.plans import run as run_plan
 from learnsync.plans.outbox import read_outbox, write_outbox
+from learnsync.plans.state import StateStore
 from learnsync.plans.staging import DEFAULT_RUN_MS, Staging
 from learnsync.session import configure, fresh_folder
 from learnsync.sources import crm, lms
@@ -189,6 +190,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _staging(spark, data_dir)
+    st.materialize(fresh_folder(spark, "staging"))
     counted = [
         ("fetched", "courses", st.tables.course_listing),
         ("fetched", "users", st.tables.learner_listing),
@@ -262,7 +264,8 @@ def plan_enrollment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _planned(spark: SparkSession, data_dir: str) -> tuple[Staging, DataFrame, DataFrame]:
     st = _staging(spark, data_dir)
-    creates, updates = run_plan.plan_records(st.staged(), _map_frames(_given_maps(st.tables)))
+    staged = st.materialize(fresh_folder(spark, "staging"))
+    creates, updates = run_plan.plan_records(staged, _map_frames(_given_maps(st.tables)))
     return st, creates, updates
 
 
@@ -353,6 +356,7 @@ def sync_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _staging(spark, data_dir)
+    st.materialize(fresh_folder(spark, "staging"))
     return _entity_sync(st, ENROLLMENTS, st.enrollments, st.tables.enrollment_map)
 
 
@@ -367,21 +371,27 @@ def harvest_single_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm.harvest_single_ids(_tables(spark, data_dir).crm_responses)
 
 
-def _acks_applied(spark: SparkSession, data_dir: str) -> tuple[SyncTables, idmaps.AckResult]:
-    t = _tables(spark, data_dir)
-    return t, idmaps.apply_acks(_given_maps(t), crm.harvest_acks(t.crm_responses))
+def _merged_maps(spark: SparkSession, tables: SyncTables) -> DataFrame:
+    """Merge the CRM's acks into the given maps, write the new version and read it back."""
+    result = idmaps.apply_acks(_given_maps(tables), crm.harvest_acks(tables.crm_responses))
+    store = StateStore(spark, fresh_folder(spark, "id-maps"))
+    store.write(1, "maps", result.maps)
+    store.write(1, "ledger", result.ledger)
+    store.commit(1, "acks")
+    return store.read("maps", 1)
 
 
 def reject_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _acks_applied(spark, data_dir)[1].rejected
+    t = _tables(spark, data_dir)
+    return idmaps.apply_acks(_given_maps(t), crm.harvest_acks(t.crm_responses)).rejected
 
 
 def apply_crm_acks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _acks_applied(spark, data_dir)[1].maps.select("entity", "user_id", "course_id", "remote_id")
+    return _merged_maps(spark, _tables(spark, data_dir)).select("entity", "user_id", "course_id", "remote_id")
 
 
 def merge_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _map_frames(_acks_applied(spark, data_dir)[1].maps)["contacts"]
+    return _map_frames(_merged_maps(spark, _tables(spark, data_dir)))["contacts"]
 
 
 def id_map_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,13 +401,13 @@ def id_map_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_associations(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = _acks_applied(spark, data_dir)[1].maps
+    merged = _merged_maps(spark, _tables(spark, data_dir))
     return run_plan.association_records(_map_frames(merged))
 
 
 def pending_contact_creates(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _staging(spark, data_dir)
-    merged = idmaps.apply_acks(_given_maps(st.tables), crm.harvest_acks(st.tables.crm_responses)).maps
+    merged = _merged_maps(spark, st.tables)
     pending = reconcile.plan_creates(st.contacts, _map_frames(merged)["contacts"], CONTACTS).select("user_id")
     refused = (
         crm.validation_errors(st.tables.crm_responses)

@@ -137,12 +137,10 @@ def run_sync(
         staging.changed = changes.changed_users(staging.users, learner_watermark)
 
     # 1. stage
-    for name, frame in staging.staged().items():
-        frame.write.mode("overwrite").parquet(f"{root}/staging/{name}")
     staging.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/run_id={run_id}")
+    staged = staging.materialize(f"{root}/staging")
     staging.catalog_after.write.mode("overwrite").parquet(f"{root}/catalog/run_id={run_id}")
     step("staged")
-    staged = {name: spark.read.parquet(f"{root}/staging/{name}") for name in ("contacts", "courses", "enrollments")}
 
     # 2. plan against the current maps
     maps = _maps(long_maps)
@@ -150,9 +148,12 @@ def run_sync(
     redirected = payloads.conflicts_to_updates(crm.conflicts(tables.crm_responses), creates)
     creates = creates.join(redirected.select("entity", "record_key"), ["entity", "record_key"], "left_anti")
 
-    # 3. merge acks, then associations over the merged maps
+    # 3. merge acks into the next (not yet committed) state version, then associations over it
     merged = idmaps.apply_acks(long_maps, crm.harvest_acks(tables.crm_responses), ledger)
-    associations = association_records(_maps(merged.maps)).select(
+    store.write(version, "maps", merged.maps)
+    store.write(version, "ledger", merged.ledger)
+    new_maps = store.read("maps", version)
+    associations = association_records(_maps(new_maps)).select(
         F.col("type").alias("entity"), F.lit("associate").alias("action"), F.col("to_id").alias("record_key"), "payload"
     )
     records = _union(
@@ -172,8 +173,6 @@ def run_sync(
     records.unpersist()
 
     # 5. state
-    store.write(version, "maps", merged.maps)
-    store.write(version, "ledger", merged.ledger)
     store.write(version, "catalog", spark.read.parquet(f"{root}/catalog/run_id={run_id}"))
     store.write(version, "watermark", watermark_frame(spark, advance_watermark(watermark, run_ms)))
     step("state-written")

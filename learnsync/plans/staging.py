@@ -108,7 +108,9 @@ class Staging:
     # -- course documents and timeline ---------------------------------------------------
     @cached_property
     def classified(self) -> DataFrame:
-        return lms.classify_responses(self.tables.lms_responses)
+        # Narrow (no bodies), used by both course and learner documents: parse bodies once.
+        checkpoint_root(self.spark)
+        return lms.classify_responses(self.tables.lms_responses).checkpoint()
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -158,3 +160,16 @@ class Staging:
 
     def staged(self) -> dict[str, DataFrame]:
         return {"contacts": self.contacts, "courses": self.courses, "enrollments": self.enrollments}
+
+    def materialize(self, root: str) -> dict[str, DataFrame]:
+        """Write the three staged tables under ``root`` (replacing what is there) and read them back.
+
+        Later steps then plan from the written tables, so staging runs once however many
+        plans read it, and a lost executor recomputes from the written files.
+        """
+        out = {}
+        for name, frame in self.staged().items():
+            frame.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
+            out[name] = self.spark.read.parquet(f"{root.rstrip('/')}/{name}")
+        self.contacts, self.courses, self.enrollments = out["contacts"], out["courses"], out["enrollments"]
+        return out
