@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnsync.operators.entities import record_key_of
-from learnsync.session import checkpoint_root
+from learnsync.session import materialize
 
 LONG_COLUMNS = ["entity", "record_key", "user_id", "course_id", "remote_id"]
 LEDGER_COLUMNS = [*LONG_COLUMNS, "at"]
@@ -97,12 +97,11 @@ def apply_acks(long: DataFrame, acks: DataFrame, ledger: DataFrame | None = None
     is deleted.
 
     The acks of one application are few compared with the maps, so they are parsed once and
-    checkpointed, and the maps and the ledger are only probed for the ids and keys they name
+    written, and the maps and the ledger are only probed for the ids and keys they name
     (semi joins the optimizer can broadcast); each large input is read in one pass per use.
     """
-    checkpoint_root(acks.sparkSession)
     ledger = seed_ledger(long) if ledger is None else ledger
-    incoming = distinct_acks(acks).checkpoint()
+    incoming = materialize(distinct_acks(acks), "acks")
     ack_keys = ["entity", "record_key", "remote_id"]
     seen = ledger.join(incoming.select(*ack_keys), ack_keys, "left_semi").select(*ack_keys)
     fresh = incoming.join(seen, ack_keys, "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from learnsync.functions.codes import clean_template_label, split_course_code
 from learnsync.operators.ranking import number_by
-from learnsync.session import checkpoint_root
+from learnsync.session import materialize
 
 # Catalog entries that existed before the run carry this in ``added_at``.
 EXISTING = -1
@@ -53,13 +53,13 @@ def extend_template_catalog(
     and among those sharing its label cannot be blocked by anything earlier, so it is accepted;
     every remaining candidate sharing a value or label with an accepted one is blocked; repeat
     until no candidate remains.  Each round is two windows and two anti joins over the
-    remaining candidates, and is checkpointed so that the plan does not grow with the rounds.
+    remaining candidates, whose result is written and read back so that neither the plan nor
+    the lineage grows with the rounds.
     """
-    checkpoint_root(spark)
     values = catalog.select("value").distinct()
     labels = catalog.select("label").distinct()
     remaining = candidates.join(values, "value", "left_anti").join(labels, "label", "left_anti")
-    remaining = remaining.select("value", "label", "added_at", "course_id").checkpoint()
+    remaining = materialize(remaining.select("value", "label", "added_at", "course_id"), "template-candidates")
     accepted: list[DataFrame] = []
     for _ in range(max_rounds):
         if remaining.isEmpty():
@@ -68,12 +68,13 @@ def extend_template_catalog(
         first_of_label = F.min("added_at").over(Window.partitionBy("label"))
         marked = remaining.withColumn("_fv", first_of_value).withColumn("_fl", first_of_label)
         chosen = marked.where((F.col("added_at") == F.col("_fv")) & (F.col("added_at") == F.col("_fl")))
-        chosen = chosen.select("value", "label", "added_at", "course_id").checkpoint()
+        chosen = materialize(chosen.select("value", "label", "added_at", "course_id"), "template-accepted")
         accepted.append(chosen)
-        remaining = (
-            remaining.join(chosen.select("value"), "value", "left_anti")
-            .join(chosen.select("label"), "label", "left_anti")
-            .checkpoint()
+        remaining = materialize(
+            remaining.join(chosen.select("value"), "value", "left_anti").join(
+                chosen.select("label"), "label", "left_anti"
+            ),
+            "template-candidates",
         )
     else:
         raise RuntimeError(f"template catalog did not settle within {max_rounds} rounds")

@@ -4,9 +4,11 @@ Each attribute is a DataFrame assembled from the operators on first use; nothing
 a job writes or collects one of them.  The watermark is read once (a single scalar).
 
 The course listing is a dimension (one row per course, however many learners and events
-there are).  Its typed and converted forms are checkpointed to the session's checkpoint
-folder: date conversion builds large expressions, and filters on their results (selection,
-quarantine) would otherwise be rewritten through every conversion step by the optimizer.
+there are).  Its typed and converted forms are written once below the session's checkpoint
+folder and read back: date conversion builds large expressions, and filters on their results
+(selection, quarantine) would otherwise be rewritten through every conversion step by the
+optimizer.  The response classes (narrow: no bodies) are written the same way, since both
+course and learner documents need them and classifying parses every body.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from learnsync.operators import changes, staging, templates
 from learnsync.operators.dedup import keep_last_per_key
-from learnsync.session import checkpoint_root
+from learnsync.session import materialize
 from learnsync.sources import lms
 from learnsync.sources.tables import SyncTables
 
@@ -69,8 +71,7 @@ class Staging:
     # -- courses -------------------------------------------------------------------------
     @cached_property
     def latest_courses(self) -> DataFrame:
-        checkpoint_root(self.spark)
-        return lms.scan_courses(keep_last_per_key(self.tables.course_listing, ["id"], "ord")).checkpoint()
+        return materialize(lms.scan_courses(keep_last_per_key(self.tables.course_listing, ["id"], "ord")), "courses")
 
     @cached_property
     def selected(self) -> DataFrame:
@@ -98,8 +99,7 @@ class Staging:
 
     @cached_property
     def converted_courses(self) -> DataFrame:
-        checkpoint_root(self.spark)
-        return staging.convert_course_fields(self.selected).checkpoint()
+        return materialize(staging.convert_course_fields(self.selected), "converted-courses")
 
     @cached_property
     def courses(self) -> DataFrame:
@@ -108,9 +108,7 @@ class Staging:
     # -- course documents and timeline ---------------------------------------------------
     @cached_property
     def classified(self) -> DataFrame:
-        # Narrow (no bodies), used by both course and learner documents: parse bodies once.
-        checkpoint_root(self.spark)
-        return lms.classify_responses(self.tables.lms_responses).checkpoint()
+        return materialize(lms.classify_responses(self.tables.lms_responses), "response-classes")
 
     @cached_property
     def pages(self) -> DataFrame:

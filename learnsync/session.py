@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings the jobs rely on.  Adaptive execution measures shuffle output at run
 # time: it turns a join into a broadcast join only when the measured side is below
@@ -50,3 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the checkpoint root for one job's state, outbox or checkpoint."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as parquet to a fresh folder below the checkpoint root and read it back.
+
+    One job computes the frame once; the returned frame's plan starts at the written files, so
+    later filters stop there and a lost executor re-reads files instead of recomputing lineage.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
