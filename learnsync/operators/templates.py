@@ -60,9 +60,10 @@ def extend_template_catalog(
     labels = catalog.select("label").distinct()
     remaining = candidates.join(values, "value", "left_anti").join(labels, "label", "left_anti")
     remaining = materialize(remaining.select("value", "label", "added_at", "course_id"), "template-candidates")
+    left = remaining.count()
     accepted: list[DataFrame] = []
     for _ in range(max_rounds):
-        if remaining.isEmpty():
+        if left == 0:
             break
         first_of_value = F.min("added_at").over(Window.partitionBy("value"))
         first_of_label = F.min("added_at").over(Window.partitionBy("label"))
@@ -70,16 +71,20 @@ def extend_template_catalog(
         chosen = marked.where((F.col("added_at") == F.col("_fv")) & (F.col("added_at") == F.col("_fl")))
         chosen = materialize(chosen.select("value", "label", "added_at", "course_id"), "template-accepted")
         accepted.append(chosen)
+        taken = chosen.count()
+        if taken == left:
+            break
         remaining = materialize(
             remaining.join(chosen.select("value"), "value", "left_anti").join(
                 chosen.select("label"), "label", "left_anti"
             ),
             "template-candidates",
         )
+        left = remaining.count()
     else:
         raise RuntimeError(f"template catalog did not settle within {max_rounds} rounds")
     if not accepted:
-        return candidates.limit(0).select("value", "label", "added_at", "course_id")
+        return remaining
     result = accepted[0]
     for frame in accepted[1:]:
         result = result.unionByName(frame)

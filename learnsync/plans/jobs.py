@@ -508,3 +508,8 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.stream_sync(
         spark, table_path(data_dir, "learner_listing"), tables, fresh_folder(spark, "sync-stream")
     )
+
+
+def crm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create responses the id maps cannot use: unparsable bodies and acks missing a value."""
+    return crm.crm_quarantine(_tables(spark, data_dir).crm_responses)

@@ -141,7 +141,8 @@ class Staging:
 
     @cached_property
     def entries(self) -> DataFrame:
-        return staging.convert_entry_fields(staging.latest_entries(self.scoped))
+        # Both the staged enrollments and the quarantine read these; write them once.
+        return materialize(staging.convert_entry_fields(staging.latest_entries(self.scoped)), "entries")
 
     @cached_property
     def enrollments(self) -> DataFrame:
