@@ -35,23 +35,14 @@ SESSION_ZONE = "America/New_York"
 SESSION_ZONE_LABELS = {-4 * 3600: "EDT", -5 * 3600: "EST"}
 
 
-def with_wall_clock_parts(df: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add ``name``: ``struct(y, mo, d, h, mi, s, has_offset)`` of a trimmed date text.
-
-    The struct is NULL when no spelling matches.  Month first in ``a/b/yyyy`` unless ``a``
-    exceeds 12; missing time parts are 0; 12-hour clocks are converted.  The kind and the
-    tokens are computed once, in their own columns, before the parts are read from them.
-    """
-    kind_col, tokens_col = f"{name}_kind", f"{name}_tokens"
+def _parts_columns(text: Column, kind_col: str, tokens_col: str) -> tuple[Column, Column, Column]:
+    """The kind, token and parts expressions of one date text (see ``with_wall_clock_parts``)."""
     kind = (
         F.when(text.rlike(ISO), ISO_KIND)
         .when(text.rlike(SLASHED), SLASHED_KIND)
         .when(text.rlike(NAMED), NAMED_KIND)
     )
-    out = df.withColumn(kind_col, kind).withColumn(
-        tokens_col,
-        F.when(F.col(kind_col).isNotNull(), F.split(text, SEPARATORS)),
-    )
+    tokens_expr = F.when(F.col(kind_col).isNotNull(), F.split(text, SEPARATORS))
     k, tokens = F.col(kind_col), F.col(tokens_col)
 
     def num(i: int) -> Column:
@@ -74,15 +65,32 @@ def with_wall_clock_parts(df: DataFrame, text: Column, name: str) -> DataFrame:
         .when(k == SLASHED_KIND, F.when(a <= 12, b).otherwise(a))
         .otherwise(num(2))
         .alias("d"),
-        F.when(k == ISO_KIND, F.coalesce(num(4), zero))
-        .when(k == SLASHED_KIND, F.coalesce(num(4), zero))
-        .otherwise(hour12)
-        .alias("h"),
-        F.when(k == ISO_KIND, F.coalesce(num(5), zero)).otherwise(F.coalesce(num(5), zero)).alias("mi"),
+        F.when(k == NAMED_KIND, hour12).otherwise(F.coalesce(num(4), zero)).alias("h"),
+        F.coalesce(num(5), zero).alias("mi"),
         F.when(k == NAMED_KIND, zero).otherwise(F.coalesce(num(6), zero)).alias("s"),
         ((k == ISO_KIND) & text.rlike(ISO_OFFSET)).alias("has_offset"),
     )
-    return out.withColumn(name, F.when(k.isNotNull(), parts)).drop(kind_col, tokens_col)
+    return kind, tokens_expr, F.when(k.isNotNull(), parts)
+
+
+def with_wall_clock_parts_of(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    """Add, for each ``name -> text``, ``name``: ``struct(y, mo, d, h, mi, s, has_offset)``.
+
+    A struct is NULL when no spelling matches.  Month first in ``a/b/yyyy`` unless ``a``
+    exceeds 12; missing time parts are 0; 12-hour clocks are converted.  The kind and the
+    tokens of every text are computed once, in their own columns (one projection for all texts
+    per step), before the parts are read from them.
+    """
+    exprs = {name: _parts_columns(text, f"{name}_kind", f"{name}_tokens") for name, text in texts.items()}
+    out = df.withColumns({f"{name}_kind": e[0] for name, e in exprs.items()})
+    out = out.withColumns({f"{name}_tokens": e[1] for name, e in exprs.items()})
+    out = out.withColumns({name: e[2] for name, e in exprs.items()})
+    return out.drop(*[c for name in texts for c in (f"{name}_kind", f"{name}_tokens")])
+
+
+def with_wall_clock_parts(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: the parts struct of one trimmed date text."""
+    return with_wall_clock_parts_of(df, {name: text})
 
 
 def wall_clock_seconds(parts: Column) -> Column:
@@ -97,23 +105,33 @@ def wall_clock_seconds(parts: Column) -> Column:
     return F.when(stamp.isNotNull() & (parts["s"] < 60), secs)
 
 
-def with_epoch_ms(df: DataFrame, source: str, ms: str, bad: str) -> DataFrame:
-    """Add ``ms`` (epoch milliseconds) and ``bad`` (unreadable) for the time text ``source``.
+def with_epochs_ms(df: DataFrame, fields: list[tuple[str, str, str]]) -> DataFrame:
+    """Add, for each ``(source, ms, bad)``, epoch milliseconds and an unreadable flag.
 
     Surrounding spaces are removed.  NULL or empty gives NULL and not bad; digits only are
     epoch seconds (``20220816`` is a time in 1970, never a date); an accepted date spelling is
     its wall clock read as UTC, dropping fraction and offset; anything else is NULL and bad.
+    All fields share each projection.
     """
-    text = F.trim(F.col(source))
-    parts = f"__{ms}_parts"
-    out = with_wall_clock_parts(df, text, parts)
-    value = (
-        F.when(text.isNull() | (text == ""), F.lit(None).cast("bigint"))
-        .when(text.rlike(DIGITS), F.try_multiply(text.try_cast("bigint"), F.lit(1000)))
-        .otherwise(wall_clock_seconds(F.col(parts)) * 1000)
-    )
-    out = out.withColumn(ms, value)
-    return out.withColumn(bad, text.isNotNull() & (text != "") & F.col(ms).isNull()).drop(parts)
+    texts = {source: F.trim(F.col(source)) for source, _, _ in fields}
+    parts = {f"__{ms}_parts": texts[source] for source, ms, _ in fields}
+    out = with_wall_clock_parts_of(df, parts)
+    values = {}
+    for source, ms, _ in fields:
+        text = texts[source]
+        values[ms] = (
+            F.when(text.isNull() | (text == ""), F.lit(None).cast("bigint"))
+            .when(text.rlike(DIGITS), F.try_multiply(text.try_cast("bigint"), F.lit(1000)))
+            .otherwise(wall_clock_seconds(F.col(f"__{ms}_parts")) * 1000)
+        )
+    out = out.withColumns(values)
+    flags = {bad: texts[source].isNotNull() & (texts[source] != "") & F.col(ms).isNull() for source, ms, bad in fields}
+    return out.withColumns(flags).drop(*parts)
+
+
+def with_epoch_ms(df: DataFrame, source: str, ms: str, bad: str) -> DataFrame:
+    """Add ``ms`` (epoch milliseconds) and ``bad`` (unreadable) for the time text ``source``."""
+    return with_epochs_ms(df, [(source, ms, bad)])
 
 
 def _zone_offset(epoch_seconds: Column, zone: str) -> Column:
@@ -148,9 +166,7 @@ def with_session_time(
     w = F.col(wall)
     before = _zone_offset(w - 86400, zone)
     after = _zone_offset(w + 86400, zone)
-    out = out.withColumn(f"{offset}_std", F.least(before, after)).withColumn(
-        f"{offset}_dst", F.greatest(before, after)
-    )
+    out = out.withColumns({f"{offset}_std": F.least(before, after), f"{offset}_dst": F.greatest(before, after)})
     standard, daylight = F.col(f"{offset}_std"), F.col(f"{offset}_dst")
     out = out.withColumn(
         offset,
@@ -161,9 +177,9 @@ def with_session_time(
     label_map = F.create_map(*[x for k, v in sorted(labels.items()) for x in (F.lit(k), F.lit(v))])
     p = F.col(parts)
     clock = F.format_string("%02d:%02d:%02d", p["h"], p["mi"], p["s"])
-    return (
-        out.withColumn(ms, (w - F.col(offset)) * 1000)
-        .withColumn(label, F.when(w.isNotNull(), F.concat_ws(" ", clock, F.element_at(label_map, F.col(offset).cast("int")))))
-        .withColumn(bad, text.isNotNull() & w.isNull())
-        .drop(parts, wall, offset, f"{offset}_std", f"{offset}_dst")
-    )
+    finished = {
+        ms: (w - F.col(offset)) * 1000,
+        label: F.when(w.isNotNull(), F.concat_ws(" ", clock, F.element_at(label_map, F.col(offset).cast("int")))),
+        bad: text.isNotNull() & w.isNull(),
+    }
+    return out.withColumns(finished).drop(parts, wall, offset, f"{offset}_std", f"{offset}_dst")

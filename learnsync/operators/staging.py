@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnsync.functions.dates import with_epoch_ms, with_session_time
+from learnsync.functions.dates import with_epochs_ms, with_session_time
 from learnsync.functions.html import decode_entities_by_value
 from learnsync.functions.numbers import epoch_seconds_to_ms, parse_int
 from learnsync.sources.lms import ANSWERED
@@ -104,9 +104,14 @@ def contact_quarantine(latest_listing: DataFrame) -> DataFrame:
 
 def convert_course_fields(selected: DataFrame) -> DataFrame:
     """Add converted dates (fields 3, 4, 6), live session (field 5) and quarantine reasons."""
-    out = with_epoch_ms(selected, "custom_field_3", "start_date", "_bad3")
-    out = with_epoch_ms(out, "custom_field_4", "end_date", "_bad4")
-    out = with_epoch_ms(out, "custom_field_6", "assignment_due_date", "_bad6")
+    out = with_epochs_ms(
+        selected,
+        [
+            ("custom_field_3", "start_date", "_bad3"),
+            ("custom_field_4", "end_date", "_bad4"),
+            ("custom_field_6", "assignment_due_date", "_bad6"),
+        ],
+    )
     out = with_session_time(out, "custom_field_5", "live_session_datetime", "session_time", "_bad5")
     out = out.withColumn(
         "reasons",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnsync.functions.codes import clean_template_label
-from learnsync.functions.dates import with_epoch_ms, with_session_time
+from learnsync.functions.dates import with_epochs_ms, with_session_time
 from learnsync.operators import idmaps, payloads, reconcile, staging
 from learnsync.operators.dedup import keep_last_per_key as _keep_last
 from learnsync.operators.entities import CONTACTS, COURSES, ENROLLMENTS
@@ -98,8 +98,7 @@ def normalize_epoch_ms(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = _tables(spark, data_dir).course_listing
     fields = [("last_update_on", "last_update_ms"), ("custom_field_3", "start_ms"), ("custom_field_4", "end_ms"), ("custom_field_6", "due_ms")]
     out = listing.select(F.col("id").alias("course_id"), "ord", *[f for f, _ in fields])
-    for source, target in fields:
-        out = with_epoch_ms(out, source, target, f"_bad_{source}")
+    out = with_epochs_ms(out, [(source, target, f"_bad_{source}") for source, target in fields])
     bad = staging.reasons(*[(source, F.col(f"_bad_{source}")) for source, _ in fields])
     return out.select("ord", "course_id", *[t for _, t in fields], bad.alias("bad_fields"))
 
