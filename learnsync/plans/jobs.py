@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from learnsync.functions.codes import clean_template_label
 from learnsync.functions.dates import with_epochs_ms, with_session_time
 from learnsync.operators import idmaps, payloads, reconcile, staging
+from learnsync.operators.changes import read_watermark
 from learnsync.operators.dedup import keep_last_per_key as _keep_last
-from learnsync.operators.entities import CONTACTS, COURSES, ENROLLMENTS
+from learnsync.operators.entities import CONTACTS, COURSES, ENROLLMENTS, EntitySpec
 from learnsync.operators.templates import with_template_parts
 from learnsync.plans import run as run_plan
 from learnsync.plans.outbox import read_outbox, write_outbox
 from learnsync.plans.state import StateStore
 from learnsync.plans.staging import DEFAULT_RUN_MS, Staging
+from learnsync import streaming
 from learnsync.session import configure, fresh_folder
 from learnsync.sources import crm, lms
 from learnsync.sources.tables import SyncTables, load_tables, table_path
@@ -206,7 +208,7 @@ def sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.lit("quarantined").alias("stage"), F.lit(entity).alias("entity"), F.col("n").cast("bigint").alias("n")
             )
         )
-    return run_plan._union(frames)
+    return run_plan.union_all(frames)
 
 
 # ----------------------------------------------------------------------------- templates
@@ -330,7 +332,7 @@ def sync_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _contact_sync(st, st.tables.contact_map)
 
 
-def _entity_sync(st: Staging, spec, staged: DataFrame, id_map: DataFrame) -> DataFrame:
+def _entity_sync(spec: EntitySpec, staged: DataFrame, id_map: DataFrame) -> DataFrame:
     creates = payloads.create_records(reconcile.plan_creates(staged, id_map, spec), spec).select(
         "record_key", F.lit("create").alias("action"), F.lit(None).cast("bigint").alias("remote_id"), "payload"
     )
@@ -343,7 +345,7 @@ def _entity_sync(st: Staging, spec, staged: DataFrame, id_map: DataFrame) -> Dat
 def sync_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course creates and updates, plus one ``add_option`` record per catalog addition."""
     st = _staging(spark, data_dir)
-    planned = _entity_sync(st, COURSES, st.courses, st.tables.course_map)
+    planned = _entity_sync(COURSES, st.courses, st.tables.course_map)
     options = st.additions.select(
         F.col("value").alias("record_key"),
         F.lit("add_option").alias("action"),
@@ -356,7 +358,7 @@ def sync_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _staging(spark, data_dir)
     st.materialize(fresh_folder(spark, "staging"))
-    return _entity_sync(st, ENROLLMENTS, st.enrollments, st.tables.enrollment_map)
+    return _entity_sync(ENROLLMENTS, st.enrollments, st.tables.enrollment_map)
 
 
 # ----------------------------------------------------------------------------- acks and id maps
@@ -421,8 +423,6 @@ def pending_contact_creates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advance_watermark(spark: SparkSession, data_dir: str, run_ms: int = DEFAULT_RUN_MS) -> DataFrame:
-    from learnsync.operators.changes import read_watermark
-
     current = read_watermark(_tables(spark, data_dir).sync_cursor)
     return run_plan.watermark_frame(spark, run_plan.advance_watermark(current, run_ms))
 
@@ -439,7 +439,7 @@ def stage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         st.staged()[spec.name].write.mode("overwrite").parquet(f"{root}/{spec.name}")
         written = spark.read.parquet(f"{root}/{spec.name}")
         frames.append(written.select(F.lit(spec.name).alias("entity"), spec.record_key().alias("record_key")))
-    return run_plan._union(frames)
+    return run_plan.union_all(frames)
 
 
 def write_contact_outbox(spark: SparkSession, data_dir: str, run_id: str = "manual") -> DataFrame:
@@ -466,8 +466,6 @@ def run_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_learner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learner listing consumed as a stream; newest record per learner with its action."""
-    from learnsync import streaming
-
     tables = _tables(spark, data_dir)
     return streaming.stream_learner_changes(
         spark, table_path(data_dir, "learner_listing"), tables.contact_map, fresh_folder(spark, "learner-stream")
@@ -476,8 +474,6 @@ def stream_learner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_timeline_completers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit timeline consumed as a stream against the static course documents."""
-    from learnsync import streaming
-
     st = _staging(spark, data_dir)
     return streaming.stream_timeline_completers(
         spark, table_path(data_dir, "unit_timeline"), st.units, fresh_folder(spark, "timeline-stream")
@@ -486,8 +482,6 @@ def stream_timeline_completers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ack_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM responses consumed as a stream, merged into the id maps batch by batch."""
-    from learnsync import streaming
-
     t = _tables(spark, data_dir)
     return streaming.stream_ack_merge(
         spark,
@@ -501,8 +495,6 @@ def stream_ack_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed learner listing files consumed as a stream, one sync run per micro-batch."""
-    from learnsync import streaming
-
     tables = _tables(spark, data_dir)
     return streaming.stream_sync(
         spark, table_path(data_dir, "learner_listing"), tables, fresh_folder(spark, "sync-stream")

@@ -58,7 +58,8 @@ def _maps(long: DataFrame) -> dict[str, DataFrame]:
     return {"contacts": contact_map, "courses": course_map, "enrollments": enrollment_map}
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union frames with the same columns, matched by name."""
     result = frames[0]
     for frame in frames[1:]:
         result = result.unionByName(frame)
@@ -68,8 +69,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def plan_records(staged: dict[str, DataFrame], maps: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """``(creates, updates)`` of all entities; creates keep their properties JSON."""
     specs: list[EntitySpec] = [CONTACTS, COURSES, ENROLLMENTS]
-    creates = _union([payloads.create_records(reconcile.plan_creates(staged[s.name], maps[s.name], s), s) for s in specs])
-    updates = _union([payloads.update_records(reconcile.plan_updates(staged[s.name], maps[s.name], s), s) for s in specs])
+    creates = union_all([payloads.create_records(reconcile.plan_creates(staged[s.name], maps[s.name], s), s) for s in specs])
+    updates = union_all([payloads.update_records(reconcile.plan_updates(staged[s.name], maps[s.name], s), s) for s in specs])
     return creates, updates
 
 
@@ -156,7 +157,7 @@ def run_sync(
     associations = association_records(_maps(new_maps)).select(
         F.col("type").alias("entity"), F.lit("associate").alias("action"), F.col("to_id").alias("record_key"), "payload"
     )
-    records = _union(
+    records = union_all(
         [
             creates.select(F.col("entity"), F.lit("create").alias("action"), "record_key", "payload"),
             updates.select(F.col("entity"), F.lit("update").alias("action"), "record_key", "payload"),
