@@ -24,6 +24,9 @@ from learnsync.session import materialize
 from learnsync.sources import lms
 from learnsync.sources.tables import SyncTables
 
+# Learner listing columns a run reads.
+LEARNER_COLUMNS = ("id", "ord", "login", "first_name", "last_name", "email", "status", "last_updated_timestamp")
+
 # Default run start used by the reports: 2026-12-01T00:00:00Z in epoch ms.
 DEFAULT_RUN_MS = 1796083200000
 
@@ -54,7 +57,9 @@ class Staging:
     # -- learners ------------------------------------------------------------------------
     @cached_property
     def latest_listing(self) -> DataFrame:
-        return keep_last_per_key(self.tables.learner_listing, ["id"], "ord")
+        # Only the columns a run uses take part in the dedup, so the scan reads no others.
+        listing = self.tables.learner_listing.select(*LEARNER_COLUMNS)
+        return keep_last_per_key(listing, ["id"], "ord")
 
     @cached_property
     def users(self) -> DataFrame:

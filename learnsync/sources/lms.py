@@ -76,7 +76,8 @@ def course_pages(responses: DataFrame, classified: DataFrame | None = None) -> D
     """One parsed course document per (course_id, page): the latest ok response of that page."""
     classified = classify_responses(responses) if classified is None else classified
     winners = latest_ok_responses(classified, COURSE_ENDPOINT, ["course_id", "page"]).select("response_id")
-    return responses.join(winners, "response_id", "left_semi").select(
+    bodies = responses.where(F.col("endpoint") == COURSE_ENDPOINT)
+    return bodies.join(winners, "response_id", "left_semi").select(
         "course_id", "page", "response_id", F.from_json("body", COURSE_DOCUMENT).alias("doc")
     )
 
@@ -157,7 +158,8 @@ def user_documents(responses: DataFrame, users: DataFrame | None = None, classif
     winners = latest_ok_responses(classified, USER_ENDPOINT, ["user_id"])
     if users is not None:
         winners = winners.join(users.select("user_id"), "user_id", "left_semi")
-    return responses.join(winners.select("response_id"), "response_id", "left_semi").select(
+    bodies = responses.where(F.col("endpoint") == USER_ENDPOINT)
+    return bodies.join(winners.select("response_id"), "response_id", "left_semi").select(
         "user_id", "response_id", F.from_json("body", USER_DOCUMENT).alias("doc")
     )
 
