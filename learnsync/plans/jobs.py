@@ -504,3 +504,18 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create responses the id maps cannot use: unparsable bodies and acks missing a value."""
     return crm.crm_quarantine(_tables(spark, data_dir).crm_responses)
+
+
+def scan_user_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest ok learner document of every affected learner, typed, with its course count."""
+    docs = _staging(spark, data_dir).user_docs
+    return docs.select(
+        "user_id",
+        "response_id",
+        F.col("doc.first_name").alias("first_name"),
+        F.col("doc.last_name").alias("last_name"),
+        F.col("doc.email").alias("email"),
+        F.col("doc.status").alias("status"),
+        F.col("doc.custom_field_4").alias("company_cohort_id"),
+        F.coalesce(F.size("doc.courses"), F.lit(0)).cast("int").alias("n_courses"),
+    )

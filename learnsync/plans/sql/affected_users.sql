@@ -206,7 +206,7 @@ latest_users AS (
     WHERE endpoint = 'users/id' AND is_json AND NOT has_error
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY fetched_at DESC, response_id DESC) = 1
 ), user_docs AS (
-    SELECT user_id, body,
+    SELECT user_id, response_id, body,
            json_extract_string(body, '$.first_name') AS first_name,
            json_extract_string(body, '$.last_name') AS last_name,
            json_extract_string(body, '$.email') AS email,
