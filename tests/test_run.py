@@ -78,3 +78,20 @@ def test_replayed_run_creates_only_pending_contacts(spark, tables, data_root):
     assert creates <= pending
     watermark = StateStore(spark, f"{work}/state").read("watermark").first().last_modified_time
     assert watermark == run_plan.advance_watermark(0, run_plan.DEFAULT_RUN_MS)
+
+
+@pytest.mark.parametrize("stop_at", ["staged", "outbox:enrollments", "state-written"])
+def test_stop_at_any_step_resumes(spark, tables, clean_run, stop_at):
+    _, clean = clean_run
+    work = tempfile.mkdtemp(prefix="run-stop-")
+
+    def stop(step):
+        if step == stop_at:
+            raise Stop(step)
+
+    with pytest.raises(Stop):
+        run_plan.run_sync(spark, tables, work, on_step=stop)
+    resumed = run_plan.run_sync(spark, tables, work)
+    assert (resumed.run_id, resumed.version) == (clean.run_id, 1)
+    assert StateStore(spark, f"{work}/state").latest_version() == 1
+    assert _outbox_rows(spark, resumed) == _outbox_rows(spark, clean)

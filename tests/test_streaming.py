@@ -73,3 +73,25 @@ def test_ack_merge_stream_equals_batch(spark, data_root):
             jobs.crm.harvest_acks(tables.crm_responses),
         ).maps.select("entity", "user_id", "course_id", "remote_id")
         assert {tuple(r) for r in result.collect()} == {tuple(r) for r in whole.collect()}
+
+
+def test_ack_stream_restart_after_more_files_land(spark, data_root):
+    sf = data_root / "sf0.01"
+    tables = load_tables(spark, str(sf))
+    files = land(sf / "crm_responses.parquet", "received_at", 3, only={0})
+    work = tempfile.mkdtemp(prefix="acks-restart-")
+
+    def consume():
+        return streaming.stream_ack_merge(
+            spark, str(files[0].parent), tables.contact_map, tables.course_map, tables.enrollment_map, work,
+            max_files_per_trigger=1,
+        )
+
+    consume()
+    land(sf / "crm_responses.parquet", "received_at", 3, folder=files[0].parent, only={1, 2})
+    result = consume()
+    whole = idmaps.apply_acks(
+        idmaps.long_maps(tables.contact_map, tables.course_map, tables.enrollment_map),
+        jobs.crm.harvest_acks(tables.crm_responses),
+    ).maps.select("entity", "user_id", "course_id", "remote_id")
+    assert {tuple(r) for r in result.collect()} == {tuple(r) for r in whole.collect()}
