@@ -12,28 +12,53 @@ n-grams is hashed to a fixed size.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 20
+BUCKET_BITS = 20
+BUCKETS = 1 << BUCKET_BITS
+HASH = np.uint64(0x9E3779B97F4A7C15)
+PUNCTUATION = ".,;:!?*$&%#|()[]«»“”"
 NGRAMS = (3, 4, 5)
 SENTENCE_WORDS = 40
-SAMPLE_PER_CLASS = 4000
-CACHED_WORDS = 400_000
+SAMPLE_PER_CLASS = 2000
+CACHED_WORDS = 250_000
 ENDS = 1e6  # added to the score of a word that ends its sentence
 
 
-def word_features(word: str) -> list[int]:
-    """Hashed character n-grams of the lower-cased word without outer punctuation."""
-    bare = f"<{word.lower().strip('.,;:!?*$&%#|()[]«»“”')}>"
-    grams = {bare, *(bare[i : i + n] for n in NGRAMS for i in range(len(bare[:64]) - n + 1))}
-    return sorted({zlib.crc32(gram.encode("utf-8", "replace")) % BUCKETS for gram in grams})
+def word_ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed character n-grams of many words: bucket, and which word it belongs to.
+
+    Words are lower-cased and taken without outer punctuation, between two marks; the word as a
+    whole is a feature too.
+    """
+    bare = [f"<{word.lower().strip(PUNCTUATION)}>" for word in words]
+    sizes = np.fromiter(map(len, bare), "int64", len(bare))
+    codes = np.frombuffer("".join(bare).encode("utf-32-le", "surrogatepass"), "uint32").astype("uint64")
+    word = np.repeat(np.arange(len(bare), dtype="int32"), sizes)
+    first = np.cumsum(sizes) - sizes
+    left = np.repeat(first + sizes, sizes) - np.arange(codes.size)
+    powers = np.cumprod(np.full(64, HASH, "uint64"))
+    whole = np.add.reduceat(codes * powers[(np.arange(codes.size) - np.repeat(first, sizes)) % 64], first)
+    buckets, owners = [_bucket(whole)], [np.arange(len(bare), dtype="int32")]
+    for size in NGRAMS:
+        hashed = np.zeros(max(0, codes.size - size + 1), "uint64")
+        for shift in range(size):
+            hashed = hashed * HASH + codes[shift : shift + hashed.size]
+        inside = left[: hashed.size] >= size
+        buckets.append(_bucket(hashed[inside] + np.uint64(size)))
+        owners.append(word[: hashed.size][inside])
+    return np.concatenate(buckets), np.concatenate(owners)
+
+
+def _bucket(hashed: np.ndarray) -> np.ndarray:
+    return ((hashed ^ (hashed >> np.uint64(29))) * HASH >> np.uint64(64 - BUCKET_BITS)).astype("int32")
 
 
 def ends_sentence(word: str) -> bool:
@@ -66,14 +91,17 @@ class SentenceModel:
     bias: float
     _words: dict[str, float] = field(default_factory=dict, repr=False)
 
-    def word_score(self, word: str) -> float:
-        score = self._words.get(word)
-        if score is None:
-            if len(self._words) >= CACHED_WORDS:
-                self._words.clear()
-            score = float(self.weights[word_features(word)].sum()) + ENDS * ends_sentence(word)
-            self._words[word] = score
-        return score
+    def word_scores(self, words: list[list[str]]) -> np.ndarray:
+        """The scores of all words in a row; ENDS is added for the last word of a sentence."""
+        distinct = set(chain.from_iterable(words))
+        if len(self._words) > CACHED_WORDS:
+            self._words.clear()
+        if missing := list(distinct.difference(self._words)):
+            buckets, owners = word_ngrams(missing)
+            scores = np.bincount(owners, weights=self.weights[buckets], minlength=len(missing))
+            scores += ENDS * np.fromiter(map(ends_sentence, missing), bool, len(missing))
+            self._words.update(zip(missing, scores.tolist()))
+        return np.fromiter(map(self._words.__getitem__, chain.from_iterable(words)), float)
 
     def score(self, texts: list[str]) -> pd.DataFrame:
         """Per text: ``score``, the number of sentences above one half, and the worst sentence."""
@@ -83,7 +111,7 @@ class SentenceModel:
         out["score"] = 1 / (1 + np.exp(-self.bias))
         if not lengths.sum():
             return out
-        flat = np.fromiter((self.word_score(w) for each in words for w in each), float, lengths.sum())
+        flat = self.word_scores(words)
         ends = flat > ENDS / 2
         starts = sentence_starts(ends, lengths[lengths > 0])
         counted = (flat - ENDS * ends) * np.append(True, flat[1:] != flat[:-1])
@@ -112,27 +140,23 @@ def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray, steps: int
     in many sentences move first, rare ones hardly at all.
     """
     ids: dict[str, int] = {}
-    words = [[ids.setdefault(word, len(ids)) for word in text.split()] for text in texts]
-    kept = [n for n, each in enumerate(words) if each]
+    words = [np.fromiter((ids.setdefault(word, len(ids)) for word in text.split()), "int32") for text in texts]
+    kept = [n for n, each in enumerate(words) if each.size]
     weights, bias = np.zeros(BUCKETS), -5.0
     if not kept:
         return SentenceModel(weights.astype("float32"), bias)
     words, labels, importance = [words[n] for n in kept], labels[kept], importance[kept] / importance[kept].sum()
-    lengths = np.array([len(each) for each in words])
-    flat = np.concatenate([np.array(each) for each in words])
-    ends = np.fromiter(map(ends_sentence, ids), bool, len(ids))[flat]
-    starts = sentence_starts(ends, lengths)
+    lengths = np.array([each.size for each in words])
+    flat = np.concatenate(words)
+    starts = sentence_starts(np.fromiter(map(ends_sentence, ids), bool, len(ids))[flat], lengths)
     owners = np.searchsorted(np.cumsum(lengths), starts, side="right")
     fresh = np.append(True, flat[1:] != flat[:-1])
-    sentence_of = np.repeat(np.arange(starts.size), np.diff(np.append(starts, flat.size)))
-    features = [word_features(word) for word in ids]
-    sizes = np.array([len(each) for each in features])
-    grams = np.concatenate([np.array(each) for each in features])
-    word_of, first = np.repeat(np.arange(len(ids)), sizes), np.cumsum(sizes) - sizes
+    sentence_of = np.repeat(np.arange(starts.size, dtype="int32"), np.diff(np.append(starts, flat.size)))
+    grams, word_of = word_ngrams(list(ids))
 
     moments, steepest = np.zeros(BUCKETS + 1), 0.0
     for step in range(1, steps + 1):
-        word_scores = np.add.reduceat(weights[grams], first)
+        word_scores = np.bincount(word_of, weights=weights[grams], minlength=len(ids))
         logits = np.add.reduceat(word_scores[flat] * fresh, starts) + bias
         clean = np.minimum(noisy_or(logits, owners, len(words)), -1e-9)
         pull = importance * np.where(labels == 1, -np.exp(clean) / -np.expm1(clean), 1.0)
