@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from learnsync.llm.frames import in_small_batches
+
 # How texts are cut before bytes are merged, as published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 32_768
@@ -55,7 +57,7 @@ def _encoded(frame: DataFrame, ranks_file: str, split: str) -> DataFrame:
             yield rest.append_column("ids", pa.ListArray.from_arrays(pa.array(ends), pa.array(values)))
 
     rest = frame.drop("_text").schema
-    return frame.select(*rest.names, "_text").mapInArrow(encode, rest.add("ids", IDS))
+    return in_small_batches(frame).select(*rest.names, "_text").mapInArrow(encode, rest.add("ids", IDS))
 
 
 def _pieces(long: DataFrame, split: str, chunk: int, overlap: int) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnsync.llm.frames import never_null
+from learnsync.llm.frames import in_small_batches, never_null
 from learnsync.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -119,7 +119,7 @@ def measure_documents(docs: DataFrame, model_file: str, keep: list[str], text: s
     schema = narrow.drop("_text").schema
     for name, kind in COLUMNS.items():
         schema = schema.add(name, kind)
-    return narrow.mapInPandas(measured, schema)
+    return in_small_batches(narrow).mapInPandas(measured, schema)
 
 
 def judge_quality(

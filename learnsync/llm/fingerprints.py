@@ -21,6 +21,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnsync.llm.frames import in_small_batches
+
 PIECE_WORDS = 20
 DENSE_LANES = 32
 SIGN_LANES = 64
@@ -161,4 +163,4 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         ("near_next", "double"),
     ]
     rows = _with_successors(docs, tasks).select("range", "extra", "doc_id", "text")
-    return rows.mapInPandas(compared, ", ".join(f"{name} {kind}" for name, kind in columns))
+    return in_small_batches(rows).mapInPandas(compared, ", ".join(f"{name} {kind}" for name, kind in columns))

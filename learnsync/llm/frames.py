@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 
 from learnsync.operators.ranking import number_within
 
+TEXTS_PER_BATCH = "512"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have texts travel to Python workers in batches that stay small when texts are long.
+
+    Sets the session's number of rows per Arrow batch, which holds until it is set again.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    return docs
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame over a few computed rows, written into the plan as one literal.

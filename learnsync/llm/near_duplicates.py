@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from learnsync.llm.components import connected_components
+from learnsync.llm.frames import in_small_batches
 from learnsync.session import materialize
 
 SHINGLE_WORDS = 5
@@ -219,7 +220,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", F.md5("text").alias("text_md5"), "text")
     schema = keyed.drop("text").schema.add("bands", ArrayType(LongType())).add("signature", "binary")
-    signed = materialize(keyed.where("text IS NOT NULL").mapInPandas(_signed, schema), "signatures")
+    signed = materialize(in_small_batches(keyed).where("text IS NOT NULL").mapInPandas(_signed, schema), "signatures")
     texts = signed.groupBy("text_md5").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from learnsync.llm.byte_bpe import SPLIT
+from learnsync.llm.frames import in_small_batches
 
 CACHE_SCHEMA = "tokenizer string, digest string, n_tokens long"
 CACHED_PIECES = 500_000
@@ -118,7 +119,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, text: str = "
         for batch in batches:
             yield pd.DataFrame({"tokenizer": version, "digest": batch["digest"], "n_tokens": counter.count(batch["content"].tolist())})
 
-    missing.mapInPandas(counted, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    in_small_batches(missing).mapInPandas(counted, CACHE_SCHEMA).write.mode("append").parquet(cache)
     known = read_cache(spark, cache, version).select(F.col("digest").alias("_digest"), F.col("n_tokens").alias("_n_tokens"))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != output]
     return (

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnsync.llm.frames import in_small_batches
+
 BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
 HASH = np.uint64(0x9E3779B97F4A7C15)
@@ -29,6 +31,8 @@ NGRAMS = (3, 4, 5)
 SENTENCE_WORDS = 40
 SAMPLE_PER_CLASS = 2000
 CACHED_WORDS = 250_000
+# So many texts are held as lists of words at once.
+SPLIT_TEXTS = 128
 ENDS = 1e6  # added to the score of a word that ends its sentence
 
 
@@ -105,6 +109,10 @@ class SentenceModel:
 
     def score(self, texts: list[str]) -> pd.DataFrame:
         """Per text: ``score``, the number of sentences above one half, and the worst sentence."""
+        parts = [self._score(texts[start : start + SPLIT_TEXTS]) for start in range(0, len(texts), SPLIT_TEXTS)]
+        return pd.concat(parts, ignore_index=True) if parts else self._score([])
+
+    def _score(self, texts: list[str]) -> pd.DataFrame:
         words = [text.split() for text in texts]
         lengths = np.array([len(each) for each in words])
         out = pd.DataFrame({"score": np.zeros(len(texts)), "toxic_sentences": 0, "worst_sentence": None})
@@ -202,7 +210,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, sample_per_class:
         model = fit(rows["text"].tolist(), truth, importance)
         yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
-    row = sample.repartition(1).mapInPandas(fitted, "weights binary, bias double").first()
+    row = in_small_batches(sample).repartition(1).mapInPandas(fitted, "weights binary, bias double").first()
     return SentenceModel(np.frombuffer(bytes(row["weights"]), "float32"), row["bias"])
 
 
@@ -225,4 +233,4 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, keep: list[str] | None
     schema = docs.select(*keep).schema
     for name, kind in (("score", "double"), ("toxic_sentences", "integer"), ("worst_sentence", "string")):
         schema = schema.add(name, kind)
-    return narrow.mapInPandas(scored, schema)
+    return in_small_batches(narrow).mapInPandas(scored, schema)
