@@ -30,6 +30,7 @@ PUNCTUATION = ".,;:!?*$&%#|()[]«»“”"
 NGRAMS = (3, 4, 5)
 SENTENCE_WORDS = 40
 SAMPLE_PER_CLASS = 2000
+RATES = (1.0, 0.3, 0.1)
 CACHED_WORDS = 250_000
 # So many texts are held as lists of words at once.
 SPLIT_TEXTS = 128
@@ -141,11 +142,13 @@ class SentenceModel:
         return out
 
 
-def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray, steps: int = 80, rate: float = 1.0) -> SentenceModel:
+def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray, steps: int = 80, rates: tuple[float, ...] = RATES) -> SentenceModel:
     """Train sentence weights from document labels on the noisy-or likelihood.
 
     Full-batch gradient steps with momentum, scaled by the steepest weight alone: n-grams seen
-    in many sentences move first, rare ones hardly at all.
+    in many sentences move first, rare ones hardly at all.  Few labels can make long steps
+    overshoot: if the likelihood ends below that of a constant score, training starts again with
+    the next of ``rates``, and the likeliest model is kept.
     """
     ids: dict[str, int] = {}
     words = [np.fromiter((ids.setdefault(word, len(ids)) for word in text.split()), "int32") for text in texts]
@@ -162,22 +165,32 @@ def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray, steps: int
     sentence_of = np.repeat(np.arange(starts.size, dtype="int32"), np.diff(np.append(starts, flat.size)))
     grams, word_of = word_ngrams(list(ids))
 
-    moments, steepest = np.zeros(BUCKETS + 1), 0.0
-    for step in range(1, steps + 1):
-        word_scores = np.bincount(word_of, weights=weights[grams], minlength=len(ids))
-        logits = np.add.reduceat(word_scores[flat] * fresh, starts) + bias
-        clean = np.minimum(noisy_or(logits, owners, len(words)), -1e-9)
-        pull = importance * np.where(labels == 1, -np.exp(clean) / -np.expm1(clean), 1.0)
-        slope = pull[owners] / (1 + np.exp(-np.clip(logits, -60, 60)))
-        by_word = np.bincount(flat, weights=slope[sentence_of] * fresh, minlength=len(ids))
-        gradient = np.append(np.bincount(grams, weights=by_word[word_of], minlength=BUCKETS), slope.sum())
-        gradient[:-1] += 1e-7 * weights
-        moments = 0.9 * moments + 0.1 * gradient
-        steepest = 0.99 * steepest + 0.01 * np.abs(gradient).max() ** 2
-        move = rate * (moments / (1 - 0.9**step)) / (np.sqrt(steepest / (1 - 0.99**step)) + 1e-12)
-        weights -= move[:-1]
-        bias -= move[-1]
-    return SentenceModel(weights.astype("float32"), float(bias))
+    toxic = np.clip((importance * labels).sum(), 1e-9, 1 - 1e-9)
+    constant = -toxic * np.log(toxic) - (1 - toxic) * np.log(1 - toxic)
+    best, lowest = None, np.inf
+    for rate in rates:
+        weights, bias = np.zeros(BUCKETS), -5.0
+        moments, steepest = np.zeros(BUCKETS + 1), 0.0
+        for step in range(1, steps + 1):
+            word_scores = np.bincount(word_of, weights=weights[grams], minlength=len(ids))
+            logits = np.add.reduceat(word_scores[flat] * fresh, starts) + bias
+            clean = np.minimum(noisy_or(logits, owners, len(words)), -1e-9)
+            pull = importance * np.where(labels == 1, -np.exp(clean) / -np.expm1(clean), 1.0)
+            slope = pull[owners] / (1 + np.exp(-np.clip(logits, -60, 60)))
+            by_word = np.bincount(flat, weights=slope[sentence_of] * fresh, minlength=len(ids))
+            gradient = np.append(np.bincount(grams, weights=by_word[word_of], minlength=BUCKETS), slope.sum())
+            gradient[:-1] += 1e-7 * weights
+            moments = 0.9 * moments + 0.1 * gradient
+            steepest = 0.99 * steepest + 0.01 * np.abs(gradient).max() ** 2
+            move = rate * (moments / (1 - 0.9**step)) / (np.sqrt(steepest / (1 - 0.99**step)) + 1e-12)
+            weights -= move[:-1]
+            bias -= move[-1]
+        loss = -(importance * np.where(labels == 1, np.log(-np.expm1(clean)), clean)).sum()
+        if best is None or loss < lowest:
+            best, lowest = SentenceModel(weights.astype("float32"), float(bias)), loss
+        if lowest < constant:
+            break
+    return best
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column, sample_per_class: int = SAMPLE_PER_CLASS) -> SentenceModel:
