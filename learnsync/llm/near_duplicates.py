@@ -211,11 +211,11 @@ def _in_blocks(clusters: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``text_md5``, ``class_id``, ``class_size``.
+    """Per document: ``doc_id``, ``text_md5``, ``class_id``, ``class_md5``, ``class_size``.
 
     Documents are in one class if a chain of links joins them; a link is an equal text or a Jaccard
     similarity of at least 0.8 between sets of five-word shingles.  ``class_id`` is the smallest
-    ``doc_id`` of the class.  Texts of fewer than five words are like only those of the same words,
+    ``doc_id`` of the class and ``class_md5`` the digest of its text.  Texts of fewer than five words are like only those of the same words,
     texts without words only equal ones.  A document without text is a class of its own.
     """
     keyed = docs.select("doc_id", F.md5("text").alias("text_md5"), "text")
@@ -245,10 +245,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     grouped = texts.select("text_md5", "node", "first_id", "copies").join(classes, "node", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "node"))
-    totals = grouped.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    named = grouped.join(totals, "root").select("text_md5", "class_id", "class_size")
-    alone = docs.where("text IS NULL").select("doc_id", F.lit(None).cast("string"), "doc_id", F.lit(1).cast("long"))
-    return signed.select("doc_id", "text_md5").join(named, "text_md5").select("doc_id", "text_md5", "class_id", "class_size").union(alone)
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "text_md5"))
+    totals = grouped.groupBy("root").agg(first.alias("first"), F.sum("copies").alias("class_size"))
+    named = grouped.select("root", "text_md5").join(totals, "root").select(
+        "text_md5", F.col("first.first_id").alias("class_id"), F.col("first.text_md5").alias("class_md5"), "class_size"
+    )
+    columns = ["doc_id", "text_md5", "class_id", "class_md5", "class_size"]
+    none = F.lit(None).cast("string")
+    alone = docs.where("text IS NULL").select("doc_id", none, "doc_id", none, F.lit(1).cast("long"))
+    return signed.select("doc_id", "text_md5").join(named, "text_md5").select(*columns).union(alone)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -256,9 +261,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat id and text one stays; documents without text all stay.
     """
-    classes = near_duplicate_classes(docs).where("text_md5 IS NOT NULL AND class_id <=> doc_id")
-    chosen = classes.groupBy("class_id").agg(F.min("text_md5").alias("text_md5"))
-    pick = chosen.select(F.concat_ws("|", "text_md5", "class_id").alias("_pick"))
+    chosen = near_duplicate_classes(docs).where("class_md5 IS NOT NULL").select("class_md5", "class_id").distinct()
+    pick = chosen.select(F.concat_ws("|", "class_md5", "class_id").alias("_pick"))
     keyed = docs.withColumn("_pick", F.concat_ws("|", F.md5("text"), "doc_id"))
     kept = keyed.where("text IS NOT NULL").join(pick, "_pick").dropDuplicates(["_pick"])
     return kept.drop("_pick").unionByName(docs.where("text IS NULL"))
