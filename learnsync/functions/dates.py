@@ -21,13 +21,13 @@ MONTH_NAMES = (
 # The accepted spellings, each validated as a whole before its numbers are read:
 # yyyy-MM-dd, yyyy-MM-ddTHH:mm:ss with optional fraction and optional Z or +hh:mm,
 # yyyy-MM-dd HH:mm:ss; a/b/yyyy with optional ', HH:mm:ss'; 'Month d, yyyy h:mm AM|PM'.
-ISO = r"^\d{4}-\d{2}-\d{2}(?:T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?| \d{2}:\d{2}:\d{2})?$"
-ISO_OFFSET = r"(?:Z|[+-]\d{2}:\d{2})$"
-SLASHED = r"^\d{1,2}/\d{1,2}/\d{4}(?:, \d{2}:\d{2}:\d{2})?$"
-NAMED = r"(?i)^(?:" + "|".join(MONTH_NAMES) + r") \d{1,2}, \d{4} \d{1,2}:\d{2} (?:am|pm)$"
+ISO = r"^\d{4}-\d{2}-\d{2}(?:T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?| \d{2}:\d{2}:\d{2})?\z"
+ISO_OFFSET = r"(?:Z|[+-]\d{2}:\d{2})\z"
+SLASHED = r"^\d{1,2}/\d{1,2}/\d{4}(?:, \d{2}:\d{2}:\d{2})?\z"
+NAMED = r"(?i)^(?:" + "|".join(MONTH_NAMES) + r") \d{1,2}, \d{4} \d{1,2}:\d{2} (?:am|pm)\z"
 # A validated text splits into its numbers (and month name, AM/PM) at these separators.
 SEPARATORS = r"[^0-9A-Za-z]+|(?<=[0-9])[TZ]"
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 ISO_KIND, SLASHED_KIND, NAMED_KIND = 1, 2, 3
 
 # Live sessions are scheduled in this zone; each UTC offset it uses has a printed label.

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal-integer text once surrounding spaces are removed: an optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

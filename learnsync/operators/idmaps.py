@@ -90,8 +90,8 @@ def apply_acks(long: DataFrame, acks: DataFrame, ledger: DataFrame | None = None
     """Merge acks into the long maps.
 
     ``ledger`` holds the claims of earlier applications; without it the application starts
-    from the given maps.  An ack already in the ledger (same entity, key and id) is not applied
-    again.  A claim is refused when the id's first owner is another key: ``owned`` when the
+    from the given maps.  An ack that an earlier application saw (same entity, key and id) is
+    not applied again; one that restates the given map is a claim like any other.  A claim is refused when the id's first owner is another key: ``owned`` when the
     given maps hold it, ``claimed`` when an earlier ack does.  Among a key's accepted claims the
     latest wins; it replaces the key's map row.  Other map rows stay, NULL ids included; nothing
     is deleted.
@@ -103,7 +103,8 @@ def apply_acks(long: DataFrame, acks: DataFrame, ledger: DataFrame | None = None
     ledger = seed_ledger(long) if ledger is None else ledger
     incoming = materialize(distinct_acks(acks), "acks")
     ack_keys = ["entity", "record_key", "remote_id"]
-    seen = ledger.join(incoming.select(*ack_keys), ack_keys, "left_semi").select(*ack_keys)
+    applied = ledger.where(F.col("at.phase") == ACK_PHASE)
+    seen = applied.join(incoming.select(*ack_keys), ack_keys, "left_semi").select(*ack_keys)
     fresh = incoming.join(seen, ack_keys, "left_anti")
     ids = fresh.select("entity", "remote_id").distinct()
     relevant = ledger.join(ids, ["entity", "remote_id"], "left_semi")

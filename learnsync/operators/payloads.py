@@ -47,19 +47,38 @@ def update_records(plan: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
+def sync_records(planned: DataFrame, spec: EntitySpec) -> DataFrame:
+    """``(entity, action, record_key, remote_id, properties, payload)`` of records with their CRM ids.
+
+    A record without an id is a create, any other an update of that id.
+    """
+    props = properties_json([c for c in planned.columns if c != "remote_id"])
+    records = planned.select(
+        F.lit(spec.name).alias("entity"),
+        F.when(F.col("remote_id").isNull(), "create").otherwise("update").alias("action"),
+        spec.record_key().alias("record_key"),
+        "remote_id",
+        props.alias("properties"),
+    )
+    create = F.concat(F.lit('{"properties":'), F.col("properties"), F.lit("}"))
+    update = with_id(F.col("remote_id"), F.col("properties"))
+    return records.withColumn("payload", F.when(F.col("remote_id").isNull(), create).otherwise(update))
+
+
 def with_id(remote_id: Column, properties: Column) -> Column:
     return F.concat(F.lit('{"id":'), remote_id.cast("string"), F.lit(',"properties":'), properties, F.lit("}"))
 
 
-def conflicts_to_updates(conflicts: DataFrame, creates: DataFrame) -> DataFrame:
-    """Creates refused as already existing, re-planned as updates on the id the CRM returned.
-
-    The latest conflict of a key (by ``received_at, response_id``) decides the id.
-    """
-    latest = conflicts.groupBy("entity", "record_key").agg(
+def latest_conflicts(conflicts: DataFrame) -> DataFrame:
+    """The id that the latest conflict of a key (by ``received_at, response_id``) reports."""
+    return conflicts.groupBy("entity", "record_key").agg(
         F.max_by("remote_id", F.struct("received_at", "response_id")).alias("remote_id")
     )
-    return latest.join(creates.select("entity", "record_key", "properties"), ["entity", "record_key"]).select(
+
+
+def conflicts_to_updates(conflicts: DataFrame, creates: DataFrame) -> DataFrame:
+    """Creates refused as already existing, re-planned as updates on the id the CRM returned."""
+    return latest_conflicts(conflicts).join(creates.select("entity", "record_key", "properties"), ["entity", "record_key"]).select(
         "entity", "record_key", "remote_id", with_id(F.col("remote_id"), F.col("properties")).alias("payload")
     )
 

@@ -30,7 +30,7 @@ def number_within(
     """
     groups, order = list(groups), list(order)
     sub = "_sub"
-    keyed = df.withColumn(sub, F.pmod(F.xxhash64(*order), F.lit(spread)))
+    keyed = df.withColumn(sub, F.pmod(F.xxhash64(F.lit("sub-group"), *order), F.lit(spread)))
     sizes = keyed.groupBy(*groups, sub).count()
     before = Window.partitionBy(*groups).orderBy(sub).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*groups, sub, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))

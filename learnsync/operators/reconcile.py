@@ -29,6 +29,11 @@ def plan_updates(staged: DataFrame, id_map: DataFrame, spec: EntitySpec) -> Data
     return staged.join(mapped_ids(id_map, spec), list(spec.keys), "inner").select(*staged.columns, "remote_id")
 
 
+def with_remote_ids(staged: DataFrame, id_map: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Every staged record with its CRM id, NULL where it has none: creates and updates in one pass."""
+    return staged.join(mapped_ids(id_map, spec), list(spec.keys), "left").select(*staged.columns, "remote_id")
+
+
 def contact_enrollment_edges(contact_map: DataFrame, enrollment_map: DataFrame) -> DataFrame:
     """CRM contact id -> CRM enrollment id for every mapped enrollment of a mapped contact."""
     contacts = contact_map.where(F.col("remote_id").isNotNull()).select("user_id", F.col("remote_id").alias("from_id"))

@@ -73,13 +73,15 @@ def reasons(*checks: tuple[str, Column]) -> Column:
 # ----------------------------------------------------------------------------- contacts
 
 
-def project_contacts(changed: DataFrame, latest_listing: DataFrame) -> DataFrame:
+def changed_since(latest_listing: DataFrame, watermark: int) -> DataFrame:
+    """Listed learners updated strictly after the watermark."""
+    return latest_listing.where(epoch_seconds_to_ms(F.col("last_updated_timestamp")) > F.lit(watermark))
+
+
+def contact_records(changed: DataFrame) -> DataFrame:
     """Changed learners as contact records, copied as landed; the badge is always NULL."""
-    rows = latest_listing.select(
-        F.col("id").alias("user_id"), "first_name", "last_name", "login", "email", "status"
-    ).join(changed.select("user_id"), "user_id", "left_semi")
-    return rows.select(
-        "user_id",
+    return changed.select(
+        F.col("id").alias("user_id"),
         F.col("first_name").alias("firstname"),
         F.col("last_name").alias("lastname"),
         "login",

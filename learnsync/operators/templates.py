@@ -18,6 +18,10 @@ from learnsync.session import materialize
 # Catalog entries that existed before the run carry this in ``added_at``.
 EXISTING = -1
 
+# The template property and the CRM entities whose records have it.
+TEMPLATE_PROPERTY = "course_template_name"
+OPTION_ENTITIES = ("courses", "enrollments")
+
 
 def with_template_parts(courses: DataFrame) -> DataFrame:
     """Add ``template_code``, ``suffix``, ``is_template`` (from ``code``) and ``label`` (from ``name``)."""
@@ -42,9 +46,7 @@ def template_candidates(selected: DataFrame) -> DataFrame:
     )
 
 
-def extend_template_catalog(
-    spark: SparkSession, candidates: DataFrame, catalog: DataFrame, max_rounds: int = 10_000
-) -> DataFrame:
+def extend_template_catalog(spark: SparkSession, candidates: DataFrame, catalog: DataFrame) -> DataFrame:
     """Entries added to the catalog by visiting ``candidates`` in ascending ``added_at``.
 
     Sequentially, a candidate is added when neither its value nor its label is in the catalog
@@ -62,9 +64,7 @@ def extend_template_catalog(
     remaining = materialize(remaining.select("value", "label", "added_at", "course_id"), "template-candidates")
     left = remaining.count()
     accepted: list[DataFrame] = []
-    for _ in range(max_rounds):
-        if left == 0:
-            break
+    while left:  # every round accepts at least the earliest remaining candidate
         first_of_value = F.min("added_at").over(Window.partitionBy("value"))
         first_of_label = F.min("added_at").over(Window.partitionBy("label"))
         marked = remaining.withColumn("_fv", first_of_value).withColumn("_fl", first_of_label)
@@ -81,8 +81,6 @@ def extend_template_catalog(
             "template-candidates",
         )
         left = remaining.count()
-    else:
-        raise RuntimeError(f"template catalog did not settle within {max_rounds} rounds")
     if not accepted:
         return remaining
     result = accepted[0]
@@ -91,6 +89,21 @@ def extend_template_catalog(
     return result
 
 
+def as_existing(catalog: DataFrame) -> DataFrame:
+    """The catalog an earlier run left, every entry visible to every course."""
+    return catalog.withColumn("added_at", F.lit(EXISTING).cast("bigint"))
+
+
+def option_records(additions: DataFrame) -> DataFrame:
+    """Outbox records that add each new template to both CRM objects that have the property."""
+    return additions.select(
+        F.explode(F.array(*map(F.lit, OPTION_ENTITIES))).alias("entity"),
+        F.lit("add_option").alias("action"),
+        F.col("value").alias("record_key"),
+        F.to_json(F.struct("label", "value")).alias("payload"),
+    )
+
+
 def catalog_after_run(catalog: DataFrame, additions: DataFrame) -> DataFrame:
     """The catalog at the end of the run: existing entries, then additions in ``added_at`` order.
 

@@ -16,18 +16,21 @@ from learnsync.functions.dates import with_epochs_ms, with_session_time
 from learnsync.operators import idmaps, payloads, reconcile, staging
 from learnsync.operators.changes import read_watermark
 from learnsync.operators.dedup import keep_last_per_key as _keep_last
-from learnsync.operators.entities import CONTACTS, COURSES, ENROLLMENTS, EntitySpec
-from learnsync.operators.templates import with_template_parts
+from learnsync.operators.entities import CONTACTS, COURSES, ENROLLMENTS, key_is_complete, record_key_of
+from learnsync.operators.templates import TEMPLATE_PROPERTY, option_records, with_template_parts
 from learnsync.plans import run as run_plan
 from learnsync.plans.outbox import read_outbox, write_outbox
 from learnsync.plans.state import StateStore
-from learnsync.plans.staging import DEFAULT_RUN_MS, Staging
+from learnsync.plans.staging import Staging
 from learnsync import streaming
-from learnsync.session import configure, fresh_folder
+from learnsync.session import configure, fresh_folder, materialize
 from learnsync.sources import crm, lms
 from learnsync.sources.tables import SyncTables, load_tables, table_path
 
 DEFAULT_BATCH_SIZE = payloads.DEFAULT_BATCH_SIZE
+# The run start that reports assume (2026-12-01T00:00:00Z in epoch ms), and the time between runs.
+DEFAULT_RUN_MS = 1796083200000
+RUN_INTERVAL_MS = 900_000
 
 
 def _tables(spark: SparkSession, data_dir: str) -> SyncTables:
@@ -36,7 +39,7 @@ def _tables(spark: SparkSession, data_dir: str) -> SyncTables:
 
 
 def _staging(spark: SparkSession, data_dir: str, run_ms: int = DEFAULT_RUN_MS) -> Staging:
-    return Staging(spark, _tables(spark, data_dir), run_ms=run_ms)
+    return Staging(spark, _tables(spark, data_dir), run_ms)
 
 
 def _given_maps(tables: SyncTables) -> DataFrame:
@@ -177,7 +180,8 @@ def build_instance_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staging(spark, data_dir).quarantine
+    """The records a run sets aside, written as the run's quarantine table."""
+    return materialize(_staging(spark, data_dir).quarantine, "quarantine")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,8 +218,39 @@ def sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- templates
 
 
+def _sent(spark: SparkSession, records: DataFrame, entities: list[str], run_id: str = "manual") -> DataFrame:
+    """Write records to a fresh outbox and read them back, with the CRM id an update names."""
+    root = fresh_folder(spark, "outbox")
+    write_outbox(records, root, run_id, entities)
+    return read_outbox(spark, root, run_id).withColumn(
+        "remote_id", F.get_json_object("payload", "$.id").cast("bigint")
+    )
+
+
+def _send_options(spark: SparkSession, additions: DataFrame) -> DataFrame:
+    return _sent(spark, option_records(additions), ["courses", "enrollments"])
+
+
+def send_template_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every added template as a new option of the course and of the enrollment object."""
+    sent = _send_options(spark, _staging(spark, data_dir).additions)
+    return sent.select("entity", "action", F.lit(TEMPLATE_PROPERTY).alias("property"), "record_key", "payload")
+
+
+def _committed_catalog(spark: SparkSession, st: Staging) -> DataFrame:
+    """Write the grown catalog as a committed state version and read it back."""
+    store = StateStore(spark, fresh_folder(spark, "catalog"))
+    store.write(1, "catalog", st.catalog_after)
+    store.commit(1, "catalog")
+    return store.read("catalog", 1)
+
+
 def extend_template_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staging(spark, data_dir).additions
+    """Catalog additions, sent to both CRM objects and committed with the grown catalog."""
+    st = _staging(spark, data_dir)
+    _send_options(spark, st.additions)
+    _committed_catalog(spark, st)
+    return st.additions
 
 
 def resolve_templates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +258,7 @@ def resolve_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staging(spark, data_dir).catalog_after
+    return _committed_catalog(spark, _staging(spark, data_dir))
 
 
 # ----------------------------------------------------------------------------- plans and payloads
@@ -263,24 +298,24 @@ def plan_enrollment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _plan(spark, data_dir, "enrollments", "update")
 
 
-def _planned(spark: SparkSession, data_dir: str) -> tuple[Staging, DataFrame, DataFrame]:
+def _planned(spark: SparkSession, data_dir: str) -> tuple[Staging, DataFrame]:
+    """The outbox records of all staged records, planned against the given maps."""
     st = _staging(spark, data_dir)
     staged = st.materialize(fresh_folder(spark, "staging"))
-    creates, updates = run_plan.plan_records(staged, _map_frames(_given_maps(st.tables)))
-    return st, creates, updates
+    return st, run_plan.union_all(list(run_plan.plan_records(staged, _map_frames(_given_maps(st.tables))).values()))
 
 
 def create_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _planned(spark, data_dir)[1].select("entity", "record_key", "payload")
+    return _planned(spark, data_dir)[1].where("action = 'create'").select("entity", "record_key", "payload")
 
 
 def update_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _planned(spark, data_dir)[2].select("entity", "record_key", "remote_id", "payload")
+    return _planned(spark, data_dir)[1].where("action = 'update'").select("entity", "record_key", "remote_id", "payload")
 
 
 def conflicts_to_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    st, creates, _ = _planned(spark, data_dir)
-    return payloads.conflicts_to_updates(crm.conflicts(st.tables.crm_responses), creates)
+    st, records = _planned(spark, data_dir)
+    return payloads.conflicts_to_updates(crm.conflicts(st.tables.crm_responses), records.where("action = 'create'"))
 
 
 def contact_enrollment_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,67 +333,37 @@ def association_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_payloads(spark: SparkSession, data_dir: str, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    st, creates, updates = _planned(spark, data_dir)
+    st, records = _planned(spark, data_dir)
     associations = run_plan.association_records(_map_frames(_given_maps(st.tables)))
-    records = (
-        creates.select("entity", F.lit("create").alias("action"), "record_key", "payload")
-        .unionByName(updates.select("entity", F.lit("update").alias("action"), "record_key", "payload"))
-        .unionByName(
-            associations.select(
-                F.col("type").alias("entity"), F.lit("associate").alias("action"), F.col("to_id").alias("record_key"), "payload"
-            )
-        )
-    )
-    return payloads.batch_payloads(records, size)
+    both = records.select("entity", "action", "record_key", "payload").unionByName(run_plan.association_outbox(associations))
+    return payloads.batch_payloads(both, size)
 
 
-def _contact_sync(st: Staging, contact_map: DataFrame) -> DataFrame:
-    creates = reconcile.plan_creates(st.contacts, contact_map, CONTACTS)
-    updates = reconcile.plan_updates(st.contacts, contact_map, CONTACTS)
-    create_rows = payloads.create_records(creates, CONTACTS).select(
-        F.col("record_key").cast("bigint").alias("user_id"),
-        F.lit("create").alias("action"),
-        F.lit(None).cast("bigint").alias("remote_id"),
-        "payload",
-    )
-    update_rows = payloads.update_records(updates, CONTACTS).select(
-        F.col("record_key").cast("bigint").alias("user_id"), F.lit("update").alias("action"), "remote_id", "payload"
-    )
-    return create_rows.unionByName(update_rows)
+def _contact_sync(st: Staging) -> DataFrame:
+    return payloads.sync_records(reconcile.with_remote_ids(st.contacts, st.tables.contact_map, CONTACTS), CONTACTS)
 
 
 def sync_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact creates and updates as written to the outbox; unreadable learners are set aside."""
     st = _staging(spark, data_dir)
-    return _contact_sync(st, st.tables.contact_map)
-
-
-def _entity_sync(spec: EntitySpec, staged: DataFrame, id_map: DataFrame) -> DataFrame:
-    creates = payloads.create_records(reconcile.plan_creates(staged, id_map, spec), spec).select(
-        "record_key", F.lit("create").alias("action"), F.lit(None).cast("bigint").alias("remote_id"), "payload"
-    )
-    updates = payloads.update_records(reconcile.plan_updates(staged, id_map, spec), spec).select(
-        "record_key", F.lit("update").alias("action"), "remote_id", "payload"
-    )
-    return creates.unionByName(updates)
+    materialize(staging.contact_quarantine(st.latest_listing), "quarantine")
+    sent = _sent(spark, _contact_sync(st), ["contacts"])
+    return sent.select(F.col("record_key").cast("bigint").alias("user_id"), "action", "remote_id", "payload")
 
 
 def sync_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Course creates and updates, plus one ``add_option`` record per catalog addition."""
+    """Course creates and updates, plus each catalog addition as an option of both CRM objects."""
     st = _staging(spark, data_dir)
-    planned = _entity_sync(COURSES, st.courses, st.tables.course_map)
-    options = st.additions.select(
-        F.col("value").alias("record_key"),
-        F.lit("add_option").alias("action"),
-        F.lit(None).cast("bigint").alias("remote_id"),
-        F.to_json(F.struct("label", "value")).alias("payload"),
-    )
-    return planned.unionByName(options)
+    planned = payloads.sync_records(reconcile.with_remote_ids(st.courses, st.tables.course_map, COURSES), COURSES)
+    options = option_records(st.additions).withColumn("remote_id", F.lit(None).cast("bigint"))
+    columns = ["entity", "record_key", "action", "remote_id", "payload"]
+    return planned.select(*columns).unionByName(options.select(*columns))
 
 
 def sync_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _staging(spark, data_dir)
-    st.materialize(fresh_folder(spark, "staging"))
-    return _entity_sync(ENROLLMENTS, st.enrollments, st.tables.enrollment_map)
+    planned = reconcile.with_remote_ids(st.enrollments, st.tables.enrollment_map, ENROLLMENTS)
+    return payloads.sync_records(planned, ENROLLMENTS).select("record_key", "action", "remote_id", "payload")
 
 
 # ----------------------------------------------------------------------------- acks and id maps
@@ -378,6 +383,8 @@ def _merged_maps(spark: SparkSession, tables: SyncTables) -> DataFrame:
     store = StateStore(spark, fresh_folder(spark, "id-maps"))
     store.write(1, "maps", result.maps)
     store.write(1, "ledger", result.ledger)
+    store.write(1, "rejected_acks", result.rejected)
+    store.write(1, "unusable_acks", crm.crm_quarantine(tables.crm_responses))
     store.commit(1, "acks")
     return store.read("maps", 1)
 
@@ -402,8 +409,92 @@ def id_map_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every association over the merged maps, as written to the outbox."""
     merged = _merged_maps(spark, _tables(spark, data_dir))
-    return run_plan.association_records(_map_frames(merged))
+    records = run_plan.association_outbox(run_plan.association_records(_map_frames(merged)))
+    sent = _sent(spark, records, [payloads.CONTACT_TO_ENROLLMENT, payloads.COURSE_TO_ENROLLMENT])
+    return sent.select(
+        F.col("entity").alias("type"),
+        F.get_json_object("payload", "$.from.id").alias("from_id"),
+        F.col("record_key").alias("to_id"),
+        "payload",
+    )
+
+
+def create_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every planned create: created, collision, conflict, invalid or unanswered."""
+    st, records = _planned(spark, data_dir)
+    answers, key = st.tables.crm_responses, ["entity", "record_key"]
+    source_key = record_key_of(F.col("entity"), F.col("user_id"), F.col("course_id")).alias("record_key")
+    merged = _merged_maps(spark, st.tables).where("remote_id IS NOT NULL")
+    created = merged.groupBy(*key).agg(F.max("remote_id").alias("_created"))
+    acks = idmaps.apply_acks(_given_maps(st.tables), crm.harvest_acks(answers))
+    collided = acks.rejected.select("entity", source_key, F.lit(True).alias("_collided")).distinct()
+    existing = payloads.latest_conflicts(crm.conflicts(answers)).withColumnRenamed("remote_id", "_existing")
+    refused = (
+        crm.validation_errors(answers)
+        .where(key_is_complete(F.col("entity"), F.col("user_id"), F.col("course_id")))
+        .groupBy("entity", source_key)
+        .agg(F.max(F.struct("received_at", "response_id", "message")).alias("_refused"))
+    )
+    joined = records.where("action = 'create'").select(*key)
+    for side in (created, collided, existing, refused):
+        joined = joined.join(side, key, "left")
+    outcome = (
+        F.when(F.col("_created").isNotNull(), "created")
+        .when(F.col("_collided"), "collision")
+        .when(F.col("_existing").isNotNull(), "conflict")
+        .when(F.col("_refused").isNotNull(), "invalid")
+        .otherwise("unanswered")
+    )
+    return joined.withColumn("outcome", outcome).select(
+        *key,
+        "outcome",
+        F.when(F.col("outcome") == "created", F.col("_created"))
+        .when(F.col("outcome") == "conflict", F.col("_existing"))
+        .alias("remote_id"),
+        F.when(F.col("outcome") == "invalid", F.col("_refused.message")).alias("message"),
+    )
+
+
+def orphaned_crm_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mapped CRM records whose learner, course or enrollment the learning system no longer has."""
+    st = _staging(spark, data_dir)
+    t = st.tables
+    users = t.learner_listing.select(F.col("id").alias("user_id")).distinct().withColumn("_user", F.lit(True))
+    courses = t.course_listing.select(F.col("id").alias("course_id")).distinct().withColumn("_course", F.lit(True))
+    docs = lms.user_documents(t.lms_responses, None, st.learner_classes)
+    entries = lms.document_courses(docs).withColumn("_enrolled", F.lit(True))
+    known = docs.select("user_id").distinct().withColumn("_document", F.lit(True))
+    entity = F.col("entity")
+    lost_user = (entity != "courses") & F.col("_user").isNull()
+    lost_course = (entity != "contacts") & F.col("_course").isNull()
+    unenrolled = (entity == "enrollments") & F.col("_document").isNotNull() & F.col("_enrolled").isNull()
+    mapped = _given_maps(t).where("remote_id IS NOT NULL")
+    joined = mapped.join(users, "user_id", "left").join(courses, "course_id", "left").join(known, "user_id", "left")
+    reason = F.when(lost_user | lost_course, "not_listed").when(unenrolled, "unenrolled")
+    return (
+        joined.join(entries, ["user_id", "course_id"], "left")
+        .withColumn("reason", reason)
+        .where("reason IS NOT NULL")
+        .select("entity", "record_key", "remote_id", "reason")
+    )
+
+
+def unsynced_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster members of staged courses without a staged enrollment, and what is missing."""
+    st = _staging(spark, data_dir)
+    pair = ["user_id", "course_id"]
+    staged = st.rosters.join(st.courses.select("course_id"), "course_id", "left_semi")
+    missing = staged.join(st.enrollments.select(*pair), pair, "left_anti")
+    known = st.user_docs.select("user_id").distinct().withColumn("_document", F.lit(True))
+    entries = lms.document_courses(st.user_docs).withColumn("_entry", F.lit(True))
+    reason = F.when(F.col("_document").isNull(), "no_document").when(F.col("_entry").isNull(), "not_listed")
+    return (
+        missing.join(known, "user_id", "left")
+        .join(entries, pair, "left")
+        .select(*pair, reason.otherwise("quarantined").alias("reason"))
+    )
 
 
 def pending_contact_creates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,8 +514,13 @@ def pending_contact_creates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advance_watermark(spark: SparkSession, data_dir: str, run_ms: int = DEFAULT_RUN_MS) -> DataFrame:
-    current = read_watermark(_tables(spark, data_dir).sync_cursor)
-    return run_plan.watermark_frame(spark, run_plan.advance_watermark(current, run_ms))
+    """The watermark after a run, committed in one state version with the id maps."""
+    t = _tables(spark, data_dir)
+    store = StateStore(spark, fresh_folder(spark, "watermark"))
+    store.write(1, "maps", _given_maps(t))
+    store.write(1, "watermark", run_plan.watermark_frame(spark, run_plan.advance_watermark(read_watermark(t.sync_cursor), run_ms)))
+    store.commit(1, "watermark")
+    return store.read("watermark", 1)
 
 
 # ----------------------------------------------------------------------------- writing jobs
@@ -443,22 +539,35 @@ def stage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_contact_outbox(spark: SparkSession, data_dir: str, run_id: str = "manual") -> DataFrame:
-    """Write the contact payloads of ``sync_contacts`` to a fresh outbox, twice, and read it back."""
-    st = _staging(spark, data_dir)
-    records = _contact_sync(st, st.tables.contact_map).select(
-        F.lit("contacts").alias("entity"), "action", F.col("user_id").cast("string").alias("record_key"), "payload"
-    )
-    root = fresh_folder(spark, "outbox")
-    for _ in range(2):
-        write_outbox(records, root, run_id, ["contacts"])
-    return read_outbox(spark, root, run_id)
+    """Write the contact payloads of ``sync_contacts`` to a fresh outbox and read it back."""
+    sent = _sent(spark, _contact_sync(_staging(spark, data_dir)), ["contacts"], run_id)
+    return sent.drop("remote_id")
 
 
 def run_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole run under a fresh work folder; returns the run's outbox."""
     tables = _tables(spark, data_dir)
-    result = run_plan.run_sync(spark, tables, fresh_folder(spark, "sync"))
-    return result.outbox(spark)
+    return run_plan.run_sync(spark, tables, fresh_folder(spark, "sync"), DEFAULT_RUN_MS).outbox(spark)
+
+
+def next_run(spark: SparkSession, data_dir: str, run_ms: int = DEFAULT_RUN_MS) -> DataFrame:
+    """The outbox of the run that follows a finished one, without new answers from the CRM."""
+    tables, root = _tables(spark, data_dir), fresh_folder(spark, "sync")
+    run_plan.run_sync(spark, tables, root, run_ms)
+    unanswered = tables.replace(crm_responses=tables.crm_responses.where(F.lit(False)))
+    second = run_plan.run_sync(spark, unanswered, root, run_ms + RUN_INTERVAL_MS)
+    remote_id = F.get_json_object("payload", "$.id").cast("bigint").alias("remote_id")
+    return second.outbox(spark).select("entity", "action", "record_key", remote_id, "payload")
+
+
+def outbox_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and requests of one run, by entity and action; template options travel singly."""
+    result = run_plan.run_sync(spark, _tables(spark, data_dir), fresh_folder(spark, "sync"), DEFAULT_RUN_MS)
+    records = result.outbox(spark).groupBy("run_id", "entity", "action").agg(F.count("*").alias("n_records"))
+    requests = result.requests(spark).groupBy("entity", "action").agg(F.count("*").alias("_requests"))
+    return records.join(requests, ["entity", "action"], "left").select(
+        "run_id", "entity", "action", "n_records", F.coalesce("_requests", "n_records").alias("n_requests")
+    )
 
 
 # ----------------------------------------------------------------------------- streaming
@@ -494,11 +603,9 @@ def stream_ack_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed learner listing files consumed as a stream, one sync run per micro-batch."""
-    tables = _tables(spark, data_dir)
-    return streaming.stream_sync(
-        spark, table_path(data_dir, "learner_listing"), tables, fresh_folder(spark, "sync-stream")
-    )
+    """Landed files of every input consumed as a stream, one sync run per micro-batch."""
+    configure(spark)
+    return streaming.stream_sync(spark, data_dir, fresh_folder(spark, "sync-stream"))
 
 
 def crm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ Order of work:
 
 1. stage: replace the staging tables with this run's contacts, courses and enrollments and
    write the run's quarantine; later steps read the written tables, which cuts lineage;
-2. plan creates and updates of all three entities against the id maps of the current state
-   version; creates the CRM refused as existing become updates on the id it returned;
-3. merge the CRM's acknowledgements into the maps and plan every association over them;
-4. write the outbox, entity by entity;
+2. merge the CRM's acknowledgements into the id maps and record those that cannot be used;
+3. plan creates, updates and associations over the merged maps, so nothing acknowledged is
+   created again; a create the CRM refused as existing becomes an update of the id it returned;
+4. write the outbox, entity by entity, with new template options among its records, and the
+   batch requests that carry it;
 5. write the next state version (maps, catalog, watermark, claim ledger) and commit it.
 
 The run id is derived from the state version being built, so a run that stops anywhere
@@ -24,24 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from learnsync.operators import changes, idmaps, payloads, reconcile
+from learnsync.operators import idmaps, payloads, reconcile, templates
 from learnsync.operators.changes import read_watermark
-from learnsync.operators.entities import CONTACTS, COURSES, ENROLLMENTS, EntitySpec
+from learnsync.operators.entities import ENTITIES
 from learnsync.plans.outbox import read_outbox, write_outbox
-from learnsync.plans.staging import DEFAULT_RUN_MS, Staging
+from learnsync.plans.staging import Staging
 from learnsync.plans.state import StateStore
 from learnsync.sources import crm, lms
 from learnsync.sources.tables import SyncTables
 
-RECORD_COLUMNS = ["entity", "action", "record_key", "payload"]
-OUTBOX_ENTITIES = [
-    "contacts",
-    "courses",
-    "enrollments",
-    payloads.CONTACT_TO_ENROLLMENT,
-    payloads.COURSE_TO_ENROLLMENT,
-]
-
 
 def advance_watermark(current: int, run_ms: int) -> int:
     """The run's start cut to whole seconds, never moving the watermark backwards."""
@@ -66,12 +58,28 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return result
 
 
-def plan_records(staged: dict[str, DataFrame], maps: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """``(creates, updates)`` of all entities; creates keep their properties JSON."""
-    specs: list[EntitySpec] = [CONTACTS, COURSES, ENROLLMENTS]
-    creates = union_all([payloads.create_records(reconcile.plan_creates(staged[s.name], maps[s.name], s), s) for s in specs])
-    updates = union_all([payloads.update_records(reconcile.plan_updates(staged[s.name], maps[s.name], s), s) for s in specs])
-    return creates, updates
+def plan_records(
+    staged: dict[str, DataFrame], maps: dict[str, DataFrame], refused: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Each entity's outbox records (see ``payloads.sync_records``), planned in one pass.
+
+    ``refused`` has the creates that the CRM refused as existing (``crm.conflicts``).
+    """
+    planned = {}
+    for spec in ENTITIES:
+        records = reconcile.with_remote_ids(staged[spec.name], maps[spec.name], spec)
+        if refused is not None:
+            existing = payloads.latest_conflicts(refused.where(F.col("entity") == spec.name)).select(
+                F.col("record_key").alias("_key"), F.col("remote_id").alias("_existing")
+            )
+            records = (
+                records.withColumn("_key", spec.record_key())
+                .join(existing, "_key", "left")
+                .withColumn("remote_id", F.coalesce("remote_id", "_existing"))
+                .drop("_key", "_existing")
+            )
+        planned[spec.name] = payloads.sync_records(records, spec)
+    return planned
 
 
 def association_records(maps: dict[str, DataFrame]) -> DataFrame:
@@ -83,6 +91,13 @@ def association_records(maps: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def association_outbox(associations: DataFrame) -> DataFrame:
+    """Association records as outbox records, keyed by the enrollment's CRM id."""
+    return associations.select(
+        F.col("type").alias("entity"), F.lit("associate").alias("action"), F.col("to_id").alias("record_key"), "payload"
+    )
+
+
 @dataclass(frozen=True)
 class RunResult:
     run_id: str
@@ -96,15 +111,19 @@ class RunResult:
     def outbox(self, spark: SparkSession) -> DataFrame:
         return read_outbox(spark, self.outbox_root, self.run_id)
 
+    def requests(self, spark: SparkSession) -> DataFrame:
+        """The batch requests that carry the run's creates, updates and associations."""
+        return spark.read.parquet(f"{self.work_root}/requests/run_id={self.run_id}")
+
 
 def run_sync(
     spark: SparkSession,
     tables: SyncTables,
     work_root: str,
-    run_ms: int = DEFAULT_RUN_MS,
+    run_ms: int,
     on_step: Callable[[str], None] | None = None,
     version: int | None = None,
-    learner_watermark: int | None = None,
+    changed_ids: DataFrame | None = None,
     run_id: str | None = None,
 ) -> RunResult:
     """Run one sync over ``tables`` with state, staging and outbox under ``work_root``.
@@ -112,8 +131,8 @@ def run_sync(
     The first run starts from the id maps, cursor and template options in ``tables``; later
     runs start from the newest committed state version.  ``version`` pins the version to
     build (its predecessor is read), which makes a repeated micro-batch rebuild the same
-    version.  ``learner_watermark`` overrides the watermark for learners only (a stream passes
-    0: every landed learner row is a change).  ``on_step`` is called with the name of each
+    version.  ``run_ms`` is the run's start in epoch ms.  ``changed_ids`` names the changed
+    learners (a stream knows them); without it the watermark decides.  ``on_step`` is called with the name of each
     finished step (``staged``, ``outbox:<entity>``, ``state-written``, ``committed``).
     """
     step = on_step or (lambda name: None)
@@ -129,13 +148,11 @@ def run_sync(
     else:
         long_maps = store.read("maps", current)
         watermark = read_watermark(store.read("watermark", current))
-        catalog = store.read("catalog", current)
+        catalog = templates.as_existing(store.read("catalog", current))
         ledger = store.read("ledger", current)
         version = current + 1
     run_id = run_id or f"run-{version:06d}"
-    staging = Staging(spark, tables, run_ms=run_ms, watermark=watermark, catalog=catalog)
-    if learner_watermark is not None:
-        staging.changed = changes.changed_users(staging.users, learner_watermark)
+    staging = Staging(spark, tables, run_ms, watermark=watermark, catalog=catalog, changed_ids=changed_ids)
 
     # 1. stage
     staging.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/run_id={run_id}")
@@ -143,35 +160,26 @@ def run_sync(
     staging.catalog_after.write.mode("overwrite").parquet(f"{root}/catalog/run_id={run_id}")
     step("staged")
 
-    # 2. plan against the current maps
-    maps = _maps(long_maps)
-    creates, updates = plan_records(staged, maps)
-    redirected = payloads.conflicts_to_updates(crm.conflicts(tables.crm_responses), creates)
-    creates = creates.join(redirected.select("entity", "record_key"), ["entity", "record_key"], "left_anti")
-
-    # 3. merge acks into the next (not yet committed) state version, then associations over it
+    # 2. merge acks into the next (not yet committed) state version
     merged = idmaps.apply_acks(long_maps, crm.harvest_acks(tables.crm_responses), ledger)
     store.write(version, "maps", merged.maps)
     store.write(version, "ledger", merged.ledger)
-    new_maps = store.read("maps", version)
-    associations = association_records(_maps(new_maps)).select(
-        F.col("type").alias("entity"), F.lit("associate").alias("action"), F.col("to_id").alias("record_key"), "payload"
-    )
-    records = union_all(
-        [
-            creates.select(F.col("entity"), F.lit("create").alias("action"), "record_key", "payload"),
-            updates.select(F.col("entity"), F.lit("update").alias("action"), "record_key", "payload"),
-            redirected.select(F.col("entity"), F.lit("update").alias("action"), "record_key", "payload"),
-            associations,
-        ]
-    )
-
-    # 4. outbox; the records are kept for the per-entity writes (recomputed if lost)
-    records = records.persist()
-    for entity in OUTBOX_ENTITIES:
+    merged.rejected.write.mode("overwrite").parquet(f"{root}/rejected_acks/run_id={run_id}")
+    crm.crm_quarantine(tables.crm_responses).write.mode("overwrite").parquet(f"{root}/unusable_acks/run_id={run_id}")
+    maps = _maps(store.read("maps", version))
+
+    # 3. and 4. plan over the merged maps and write the outbox
+    outbox = plan_records(staged, maps, crm.conflicts(tables.crm_responses))
+    options = templates.option_records(staging.additions)
+    associations = association_outbox(association_records(maps))
+    for entity in (*outbox, payloads.CONTACT_TO_ENROLLMENT, payloads.COURSE_TO_ENROLLMENT):
+        records = associations
+        if entity in outbox:
+            records = outbox[entity].select("entity", "action", "record_key", "payload").unionByName(options)
         write_outbox(records, f"{root}/outbox", run_id, [entity])
         step(f"outbox:{entity}")
-    records.unpersist()
+    batched = read_outbox(spark, f"{root}/outbox", run_id).where(F.col("action") != "add_option")
+    payloads.batch_payloads(batched).write.mode("overwrite").parquet(f"{root}/requests/run_id={run_id}")
 
     # 5. state
     store.write(version, "catalog", spark.read.parquet(f"{root}/catalog/run_id={run_id}"))

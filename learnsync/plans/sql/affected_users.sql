@@ -1,276 +1,4 @@
 -- Changed learners and members of staged courses.
-WITH RECURSIVE latest_courses AS (
-    SELECT * FROM course_listing
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY ord DESC) = 1
-), typed_courses AS (
-    SELECT *,
-           trim(last_update_on) AS s0, trim(custom_field_3) AS s3, trim(custom_field_4) AS s4,
-           trim(custom_field_5) AS s5, trim(custom_field_6) AS s6
-    FROM latest_courses
-), converted AS (
-    SELECT id AS course_id, ord, name, code, description, custom_field_5, custom_field_7,
-           CASE WHEN s0 IS NULL OR s0 = '' THEN NULL
-     WHEN regexp_full_match(s0, '[0-9]+') THEN try(TRY_CAST(s0 AS BIGINT) * 1000)
-     WHEN regexp_full_match(s0, '\d{4}-\d{2}-\d{2}') THEN epoch_ms(try_strptime(s0, '%Y-%m-%d'))
-     WHEN regexp_full_match(s0, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-          THEN epoch_ms(try_strptime(substr(s0, 1, 19), '%Y-%m-%dT%H:%M:%S'))
-     WHEN regexp_full_match(s0, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN epoch_ms(try_strptime(s0, '%Y-%m-%d %H:%M:%S'))
-     WHEN regexp_full_match(s0, '\d{1,2}/\d{1,2}/\d{4}')
-          THEN epoch_ms(CASE WHEN CAST(split_part(s0, '/', 1) AS INT) <= 12 THEN try_strptime(s0, '%m/%d/%Y')
-                             ELSE try_strptime(s0, '%d/%m/%Y') END)
-     WHEN regexp_full_match(s0, '\d{1,2}/\d{1,2}/\d{4}, \d{2}:\d{2}:\d{2}')
-          THEN epoch_ms(CASE WHEN CAST(split_part(s0, '/', 1) AS INT) <= 12 THEN try_strptime(s0, '%m/%d/%Y, %H:%M:%S')
-                             ELSE try_strptime(s0, '%d/%m/%Y, %H:%M:%S') END)
-     WHEN regexp_full_match(lower(s0), '(january|february|march|april|may|june|july|august|september|october|november|december) \d{1,2}, \d{4} \d{1,2}:\d{2} (am|pm)')
-          THEN epoch_ms(try_strptime(s0, '%B %d, %Y %I:%M %p'))
-END AS updated_ms,
-           CASE WHEN s3 IS NULL OR s3 = '' THEN NULL
-     WHEN regexp_full_match(s3, '[0-9]+') THEN try(TRY_CAST(s3 AS BIGINT) * 1000)
-     WHEN regexp_full_match(s3, '\d{4}-\d{2}-\d{2}') THEN epoch_ms(try_strptime(s3, '%Y-%m-%d'))
-     WHEN regexp_full_match(s3, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-          THEN epoch_ms(try_strptime(substr(s3, 1, 19), '%Y-%m-%dT%H:%M:%S'))
-     WHEN regexp_full_match(s3, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN epoch_ms(try_strptime(s3, '%Y-%m-%d %H:%M:%S'))
-     WHEN regexp_full_match(s3, '\d{1,2}/\d{1,2}/\d{4}')
-          THEN epoch_ms(CASE WHEN CAST(split_part(s3, '/', 1) AS INT) <= 12 THEN try_strptime(s3, '%m/%d/%Y')
-                             ELSE try_strptime(s3, '%d/%m/%Y') END)
-     WHEN regexp_full_match(s3, '\d{1,2}/\d{1,2}/\d{4}, \d{2}:\d{2}:\d{2}')
-          THEN epoch_ms(CASE WHEN CAST(split_part(s3, '/', 1) AS INT) <= 12 THEN try_strptime(s3, '%m/%d/%Y, %H:%M:%S')
-                             ELSE try_strptime(s3, '%d/%m/%Y, %H:%M:%S') END)
-     WHEN regexp_full_match(lower(s3), '(january|february|march|april|may|june|july|august|september|october|november|december) \d{1,2}, \d{4} \d{1,2}:\d{2} (am|pm)')
-          THEN epoch_ms(try_strptime(s3, '%B %d, %Y %I:%M %p'))
-END AS start_date,
-           CASE WHEN s4 IS NULL OR s4 = '' THEN NULL
-     WHEN regexp_full_match(s4, '[0-9]+') THEN try(TRY_CAST(s4 AS BIGINT) * 1000)
-     WHEN regexp_full_match(s4, '\d{4}-\d{2}-\d{2}') THEN epoch_ms(try_strptime(s4, '%Y-%m-%d'))
-     WHEN regexp_full_match(s4, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-          THEN epoch_ms(try_strptime(substr(s4, 1, 19), '%Y-%m-%dT%H:%M:%S'))
-     WHEN regexp_full_match(s4, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN epoch_ms(try_strptime(s4, '%Y-%m-%d %H:%M:%S'))
-     WHEN regexp_full_match(s4, '\d{1,2}/\d{1,2}/\d{4}')
-          THEN epoch_ms(CASE WHEN CAST(split_part(s4, '/', 1) AS INT) <= 12 THEN try_strptime(s4, '%m/%d/%Y')
-                             ELSE try_strptime(s4, '%d/%m/%Y') END)
-     WHEN regexp_full_match(s4, '\d{1,2}/\d{1,2}/\d{4}, \d{2}:\d{2}:\d{2}')
-          THEN epoch_ms(CASE WHEN CAST(split_part(s4, '/', 1) AS INT) <= 12 THEN try_strptime(s4, '%m/%d/%Y, %H:%M:%S')
-                             ELSE try_strptime(s4, '%d/%m/%Y, %H:%M:%S') END)
-     WHEN regexp_full_match(lower(s4), '(january|february|march|april|may|june|july|august|september|october|november|december) \d{1,2}, \d{4} \d{1,2}:\d{2} (am|pm)')
-          THEN epoch_ms(try_strptime(s4, '%B %d, %Y %I:%M %p'))
-END AS end_date,
-           CASE WHEN s6 IS NULL OR s6 = '' THEN NULL
-     WHEN regexp_full_match(s6, '[0-9]+') THEN try(TRY_CAST(s6 AS BIGINT) * 1000)
-     WHEN regexp_full_match(s6, '\d{4}-\d{2}-\d{2}') THEN epoch_ms(try_strptime(s6, '%Y-%m-%d'))
-     WHEN regexp_full_match(s6, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-          THEN epoch_ms(try_strptime(substr(s6, 1, 19), '%Y-%m-%dT%H:%M:%S'))
-     WHEN regexp_full_match(s6, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN epoch_ms(try_strptime(s6, '%Y-%m-%d %H:%M:%S'))
-     WHEN regexp_full_match(s6, '\d{1,2}/\d{1,2}/\d{4}')
-          THEN epoch_ms(CASE WHEN CAST(split_part(s6, '/', 1) AS INT) <= 12 THEN try_strptime(s6, '%m/%d/%Y')
-                             ELSE try_strptime(s6, '%d/%m/%Y') END)
-     WHEN regexp_full_match(s6, '\d{1,2}/\d{1,2}/\d{4}, \d{2}:\d{2}:\d{2}')
-          THEN epoch_ms(CASE WHEN CAST(split_part(s6, '/', 1) AS INT) <= 12 THEN try_strptime(s6, '%m/%d/%Y, %H:%M:%S')
-                             ELSE try_strptime(s6, '%d/%m/%Y, %H:%M:%S') END)
-     WHEN regexp_full_match(lower(s6), '(january|february|march|april|may|june|july|august|september|october|november|december) \d{1,2}, \d{4} \d{1,2}:\d{2} (am|pm)')
-          THEN epoch_ms(try_strptime(s6, '%B %d, %Y %I:%M %p'))
-END AS assignment_due_date,
-           CASE WHEN regexp_full_match(s5, '\d{4}-\d{2}-\d{2}') THEN try_strptime(s5, '%Y-%m-%d')
-     WHEN regexp_full_match(s5, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?') THEN try_strptime(substr(s5, 1, 19), '%Y-%m-%dT%H:%M:%S')
-     WHEN regexp_full_match(s5, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(s5, '%Y-%m-%d %H:%M:%S')
-     WHEN regexp_full_match(s5, '\d{1,2}/\d{1,2}/\d{4}')
-          THEN CASE WHEN CAST(split_part(s5, '/', 1) AS INT) <= 12 THEN try_strptime(s5, '%m/%d/%Y') ELSE try_strptime(s5, '%d/%m/%Y') END
-     WHEN regexp_full_match(s5, '\d{1,2}/\d{1,2}/\d{4}, \d{2}:\d{2}:\d{2}')
-          THEN CASE WHEN CAST(split_part(s5, '/', 1) AS INT) <= 12 THEN try_strptime(s5, '%m/%d/%Y, %H:%M:%S')
-                    ELSE try_strptime(s5, '%d/%m/%Y, %H:%M:%S') END
-     WHEN regexp_full_match(lower(s5), '(january|february|march|april|may|june|july|august|september|october|november|december) \d{1,2}, \d{4} \d{1,2}:\d{2} (am|pm)')
-          THEN try_strptime(s5, '%B %d, %Y %I:%M %p')
-END AS wall,
-           s0, s3, s4, s5, s6,
-           coalesce(custom_field_3, custom_field_4, custom_field_5, custom_field_6, custom_field_7) IS NOT NULL AS by_fields
-    FROM typed_courses
-), flagged AS (
-    SELECT *,
-           s0 IS NOT NULL AND s0 <> '' AND updated_ms IS NULL AS bad_update,
-           coalesce(updated_ms > (SELECT coalesce(max(last_modified_time), 0) FROM sync_cursor), false) AS by_time,
-           timezone('America/New_York', to_timestamp(epoch(wall)::BIGINT + 18000)) = wall AS standard_ok,
-           timezone('America/New_York', to_timestamp(epoch(wall)::BIGINT + 14400)) = wall AS daylight_ok
-    FROM converted
-), selected AS (
-    SELECT *,
-           CASE WHEN wall IS NULL THEN NULL
-                WHEN standard_ok OR NOT daylight_ok THEN (epoch(wall)::BIGINT + 18000) * 1000
-                ELSE (epoch(wall)::BIGINT + 14400) * 1000 END AS live_session_datetime,
-           CASE WHEN wall IS NULL THEN NULL
-                ELSE strftime(wall, '%H:%M:%S') || CASE WHEN standard_ok OR NOT daylight_ok THEN ' EST' ELSE ' EDT' END END AS session_time,
-           list_sort(list_filter([
-               CASE WHEN code IS NULL THEN 'code' END,
-               CASE WHEN s3 IS NOT NULL AND s3 <> '' AND start_date IS NULL THEN 'custom_field_3' END,
-               CASE WHEN s4 IS NOT NULL AND s4 <> '' AND end_date IS NULL THEN 'custom_field_4' END,
-               CASE WHEN s5 IS NOT NULL AND wall IS NULL THEN 'custom_field_5' END,
-               CASE WHEN s6 IS NOT NULL AND s6 <> '' AND assignment_due_date IS NULL THEN 'custom_field_6' END,
-               CASE WHEN bad_update THEN 'last_update_on' END], lambda x: x IS NOT NULL)) AS reasons
-    FROM flagged
-    WHERE by_fields OR by_time
-), catalog AS (
-    SELECT value, arg_max(label, display_order) AS label, min(display_order) AS pos
-    FROM template_options GROUP BY value
-), coded AS (
-    SELECT course_id, ord, name,
-           regexp_replace(code, '^[0-9]+', '') AS rest,
-           regexp_replace(name, ' \(template\)', '', 'gi') AS label
-    FROM selected WHERE code IS NOT NULL
-), parts AS (
-    SELECT course_id, ord, label,
-           CASE WHEN strpos(rest, '-') > 0 THEN regexp_extract(rest, '^(.*)-', 1) ELSE '' END AS tc,
-           string_split(rest, '-')[-1] = 'T' AS is_template
-    FROM coded
-), candidates AS (
-    SELECT row_number() OVER (ORDER BY ord) AS i, tc AS value, label, ord AS added_at, course_id
-    FROM parts WHERE is_template
-), walk(i, vals, labs, added) AS (
-    SELECT 0::BIGINT, (SELECT list(value) FROM catalog), (SELECT list(label) FROM catalog),
-           []::STRUCT(value VARCHAR, label VARCHAR, added_at BIGINT, course_id BIGINT)[]
-    UNION ALL
-    SELECT w.i + 1,
-           CASE WHEN NOT list_contains(w.vals, c.value) AND NOT list_contains(w.labs, c.label)
-                THEN list_append(w.vals, c.value) ELSE w.vals END,
-           CASE WHEN NOT list_contains(w.vals, c.value) AND NOT list_contains(w.labs, c.label)
-                THEN list_append(w.labs, c.label) ELSE w.labs END,
-           CASE WHEN NOT list_contains(w.vals, c.value) AND NOT list_contains(w.labs, c.label)
-                THEN list_append(w.added, {'value': c.value, 'label': c.label, 'added_at': c.added_at, 'course_id': c.course_id})
-                ELSE w.added END
-    FROM walk w JOIN candidates c ON c.i = w.i + 1
-), additions AS (
-    SELECT unnest(added, recursive := true) FROM walk
-    WHERE i = (SELECT coalesce(max(i), 0) FROM candidates)
-), entries AS (
-    SELECT value, label, pos AS rank_key, -1::BIGINT AS added_at FROM catalog
-    UNION ALL
-    SELECT value, label, 1000000000000000 + added_at, added_at FROM additions
-), resolved AS (
-    SELECT p.course_id, p.tc, p.is_template,
-           EXISTS (SELECT 1 FROM entries e WHERE e.value = p.tc AND e.added_at <= p.ord) AS code_hit,
-           (SELECT arg_max(e.value, e.rank_key) FROM entries e WHERE e.label = p.label AND e.added_at <= p.ord) AS label_value
-    FROM parts p
-), templates AS (
-    SELECT course_id,
-           CASE WHEN code_hit THEN tc WHEN is_template AND label_value IS NOT NULL THEN label_value ELSE tc END AS course_template_code,
-           CASE WHEN code_hit THEN tc WHEN is_template AND label_value IS NOT NULL THEN label_value END AS course_template_name,
-           CASE WHEN code_hit THEN 'code' WHEN is_template AND label_value IS NOT NULL THEN 'label' ELSE 'none' END AS matched
-    FROM resolved
-), staged_courses AS (
-    SELECT s.course_id, s.name AS course_name, s.code, s.description, s.start_date, s.end_date,
-           s.live_session_datetime, s.session_time, s.assignment_due_date, s.custom_field_7 AS cohort_id,
-           t.course_template_code, t.course_template_name, 1796083200000::BIGINT AS trigger_datetime
-    FROM selected s LEFT JOIN templates t USING (course_id)
-    WHERE len(s.reasons) = 0
-), course_ids AS (
-    SELECT course_id, max(remote_id) AS remote_id FROM course_map WHERE remote_id IS NOT NULL GROUP BY course_id
-),
-classified AS (
-    SELECT r.*,
-           coalesce(json_valid(body) AND try(json_type(body)) IN ('OBJECT', 'ARRAY'), false) AS is_json,
-           coalesce(json_valid(body) AND try(json_type(body)) = 'OBJECT' AND list_contains(try(json_keys(body)), 'error'), false) AS has_error
-    FROM lms_responses r
-), kept AS (
-    SELECT * FROM classified
-    WHERE endpoint = 'courses/id' AND is_json AND NOT has_error
-    QUALIFY row_number() OVER (PARTITION BY course_id, page ORDER BY fetched_at DESC, response_id DESC) = 1
-), unit_entries AS (
-    SELECT course_id, unnest(from_json(json_extract(body, '$.units'), '[{"id":"VARCHAR","type":"VARCHAR"}]')) AS u FROM kept
-), assignments AS (
-    SELECT DISTINCT course_id, (CASE WHEN regexp_full_match(trim(u.id), '[+-]?[0-9]+') THEN TRY_CAST(trim(u.id) AS BIGINT) END) AS unit_id FROM unit_entries
-    WHERE u.type = 'Assignment' AND (CASE WHEN regexp_full_match(trim(u.id), '[+-]?[0-9]+') THEN TRY_CAST(trim(u.id) AS BIGINT) END) IS NOT NULL
-), member_entries AS (
-    SELECT course_id, unnest(from_json(json_extract(body, '$.users'), '[{"id":"VARCHAR"}]')) AS m FROM kept
-), rosters AS (
-    SELECT DISTINCT course_id, (CASE WHEN regexp_full_match(trim(m.id), '[+-]?[0-9]+') THEN TRY_CAST(trim(m.id) AS BIGINT) END) AS user_id FROM member_entries WHERE (CASE WHEN regexp_full_match(trim(m.id), '[+-]?[0-9]+') THEN TRY_CAST(trim(m.id) AS BIGINT) END) IS NOT NULL
-), completers AS (
-    SELECT DISTINCT a.course_id, t.user_id
-    FROM unit_timeline t JOIN assignments a ON a.unit_id = t.unit_id
-    WHERE t.event_type = 'unitprogress_assignment_answered' AND t.user_id IS NOT NULL
-),
-latest_users AS (
-    SELECT * FROM learner_listing
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY ord DESC) = 1
-), changed AS (
-    SELECT id AS user_id FROM latest_users
-    WHERE CASE WHEN regexp_full_match(trim(last_updated_timestamp), '[+-]?[0-9]+')
-               THEN try(TRY_CAST(trim(last_updated_timestamp) AS BIGINT) * 1000) END
-          > (SELECT coalesce(max(last_modified_time), 0) FROM sync_cursor)
-), staged_contacts AS (
-    SELECT id AS user_id, first_name AS firstname, last_name AS lastname, login, email,
-           status AS membership_status, NULL::VARCHAR AS most_recent_linkedin_badge
-    FROM latest_users WHERE id IN (SELECT user_id FROM changed)
-), affected AS (
-    SELECT user_id FROM changed
-    UNION
-    SELECT user_id FROM rosters WHERE course_id IN (SELECT course_id FROM staged_courses)
-), user_kept AS (
-    SELECT * FROM classified
-    WHERE endpoint = 'users/id' AND is_json AND NOT has_error
-    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY fetched_at DESC, response_id DESC) = 1
-), user_docs AS (
-    SELECT user_id, response_id, body,
-           json_extract_string(body, '$.first_name') AS first_name,
-           json_extract_string(body, '$.last_name') AS last_name,
-           json_extract_string(body, '$.email') AS email,
-           json_extract_string(body, '$.status') AS status,
-           json_extract_string(body, '$.custom_field_4') AS company_cohort_id
-    FROM user_kept WHERE user_id IN (SELECT user_id FROM affected)
-), entry_positions AS (
-    SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.courses'), 0) AS BIGINT))) AS pos FROM user_docs
-), learner_entries AS (
-    SELECT user_id, pos::INT AS pos, first_name, last_name, email, status, company_cohort_id,
-           json_extract_string(body, '$.courses[' || pos || '].id') AS cid,
-           json_extract_string(body, '$.courses[' || pos || '].name') AS course_name,
-           json_extract_string(body, '$.courses[' || pos || '].role') AS role,
-           json_extract_string(body, '$.courses[' || pos || '].completed_on_timestamp') AS completed_text,
-           json_extract_string(body, '$.courses[' || pos || '].completion_status') AS completion_status,
-           json_extract_string(body, '$.courses[' || pos || '].completion_percentage') AS percent_text,
-           json_extract_string(body, '$.courses[' || pos || '].total_time') AS total_time,
-           json_extract_string(body, '$.courses[' || pos || '].total_time_seconds') AS seconds_text,
-           json_extract_string(body, '$.courses[' || pos || '].last_accessed_unit_url') AS last_accessed_unit_url
-    FROM entry_positions
-), scoped AS (
-    SELECT e.*, (CASE WHEN regexp_full_match(trim(e.cid), '[+-]?[0-9]+') THEN TRY_CAST(trim(e.cid) AS BIGINT) END) AS course_id, c.code, c.live_session_datetime, c.session_time
-    FROM learner_entries e JOIN staged_courses c ON c.course_id = (CASE WHEN regexp_full_match(trim(e.cid), '[+-]?[0-9]+') THEN TRY_CAST(trim(e.cid) AS BIGINT) END)
-), latest_entries AS (
-    SELECT *,
-           try((CASE WHEN regexp_full_match(trim(completed_text), '[+-]?[0-9]+') THEN TRY_CAST(trim(completed_text) AS BIGINT) END) * 1000) AS completed_on,
-           (CASE WHEN regexp_full_match(trim(percent_text), '[+-]?[0-9]+') THEN TRY_CAST(trim(percent_text) AS BIGINT) END) AS completion_percent,
-           (CASE WHEN regexp_full_match(trim(seconds_text), '[+-]?[0-9]+') THEN TRY_CAST(trim(seconds_text) AS BIGINT) END) AS total_time_seconds
-    FROM scoped
-    QUALIFY row_number() OVER (PARTITION BY user_id, course_id ORDER BY pos DESC) = 1
-), judged_entries AS (
-    SELECT *,
-           list_sort(list_filter([
-               CASE WHEN course_name IS NULL THEN 'name' END,
-               CASE WHEN completed_text IS NOT NULL AND completed_on IS NULL THEN 'completed_on_timestamp' END,
-               CASE WHEN percent_text IS NOT NULL AND completion_percent IS NULL THEN 'completion_percentage' END,
-               CASE WHEN seconds_text IS NOT NULL AND total_time_seconds IS NULL THEN 'total_time_seconds' END],
-               lambda x: x IS NOT NULL)) AS reasons
-    FROM latest_entries
-), staged_enrollments AS (
-    SELECT j.user_id, j.course_id,
-           coalesce(j.last_name, '') || ' ' || coalesce(j.first_name, '') || ': ' || decode_html_entities(j.course_name) AS instance_name,
-           j.first_name AS firstname, j.last_name AS lastname, j.course_name, j.code, j.company_cohort_id,
-           j.completed_on, j.completion_status, j.completion_percent, j.email, j.live_session_datetime, j.role,
-           j.session_time, j.status, j.total_time, j.total_time_seconds, j.last_accessed_unit_url,
-           NULL::VARCHAR AS linkedin_badge,
-           CASE WHEN (j.user_id, j.course_id) IN (SELECT (user_id, course_id) FROM completers) THEN 'Yes' ELSE 'No' END AS assignment_complete
-    FROM judged_entries j WHERE len(j.reasons) = 0
-), enrollment_ids AS (
-    SELECT user_id, course_id, max(remote_id) AS remote_id FROM enrollment_map
-    WHERE remote_id IS NOT NULL GROUP BY user_id, course_id
-), contact_ids AS (
-    SELECT user_id, max(remote_id) AS remote_id FROM contact_map WHERE remote_id IS NOT NULL GROUP BY user_id
-), quarantine AS (
-    SELECT 'contacts' AS entity, id::VARCHAR AS record_key, ['last_updated_timestamp'] AS reasons
-    FROM latest_users
-    WHERE NOT regexp_full_match(coalesce(trim(last_updated_timestamp), ''), '[+-]?[0-9]+')
-       OR try(TRY_CAST(trim(last_updated_timestamp) AS BIGINT) * 1000) IS NULL
-    UNION ALL
-    SELECT 'courses', course_id::VARCHAR, reasons FROM selected WHERE len(reasons) > 0
-    UNION ALL
-    SELECT 'courses', course_id::VARCHAR, ['last_update_on'] FROM flagged
-    WHERE bad_update AND course_id NOT IN (SELECT course_id FROM selected)
-    UNION ALL
-    SELECT 'enrollments', user_id::VARCHAR || ':' || course_id::VARCHAR, reasons FROM judged_entries WHERE len(reasons) > 0
+-- starts with: enrollments
 )
 SELECT user_id FROM affected

@@ -7,8 +7,8 @@ The course listing is a dimension (one row per course, however many learners and
 there are).  Its typed and converted forms are written once below the session's checkpoint
 folder and read back: date conversion builds large expressions, and filters on their results
 (selection, quarantine) would otherwise be rewritten through every conversion step by the
-optimizer.  The response classes (narrow: no bodies) are written the same way, since both
-course and learner documents need them and classifying parses every body.
+optimizer.  The response classes (narrow: no bodies) of an endpoint are written the same way;
+classifying parses bodies, so only the endpoint that is asked for is classified.
 """
 
 from __future__ import annotations
@@ -27,9 +27,6 @@ from learnsync.sources.tables import SyncTables
 # Learner listing columns a run reads.
 LEARNER_COLUMNS = ("id", "ord", "login", "first_name", "last_name", "email", "status", "last_updated_timestamp")
 
-# Default run start used by the reports: 2026-12-01T00:00:00Z in epoch ms.
-DEFAULT_RUN_MS = 1796083200000
-
 
 class Staging:
     """The staged contacts, courses and enrollments of one run, and what they derive from."""
@@ -38,15 +35,18 @@ class Staging:
         self,
         spark: SparkSession,
         tables: SyncTables,
-        run_ms: int = DEFAULT_RUN_MS,
+        run_ms: int,
         watermark: int | None = None,
         catalog: DataFrame | None = None,
+        changed_ids: DataFrame | None = None,
     ):
         self.spark = spark
         self.tables = tables
         self.run_ms = run_ms
         self._watermark = watermark
         self._catalog = catalog
+        # Learners (``id``) known to have changed; without them the watermark decides.
+        self.changed_ids = changed_ids
 
     @cached_property
     def watermark(self) -> int:
@@ -67,11 +67,16 @@ class Staging:
 
     @cached_property
     def changed(self) -> DataFrame:
+        if self.changed_ids is not None:
+            ids = self.changed_ids.withColumnRenamed("id", "user_id")
+            return self.users.join(ids, "user_id", "left_semi").select("user_id", "updated_ms")
         return changes.changed_users(self.users, self.watermark)
 
     @cached_property
     def contacts(self) -> DataFrame:
-        return staging.project_contacts(self.changed, self.latest_listing)
+        if self.changed_ids is not None:
+            return staging.contact_records(self.latest_listing.join(self.changed_ids, "id", "left_semi"))
+        return staging.contact_records(staging.changed_since(self.latest_listing, self.watermark))
 
     # -- courses -------------------------------------------------------------------------
     @cached_property
@@ -111,13 +116,13 @@ class Staging:
         return staging.project_courses(self.converted_courses, self.resolved, self.run_ms)
 
     # -- course documents and timeline ---------------------------------------------------
-    @cached_property
-    def classified(self) -> DataFrame:
-        return materialize(lms.classify_responses(self.tables.lms_responses), "response-classes")
+    def _classified(self, endpoint: str) -> DataFrame:
+        asked = self.tables.lms_responses.where(F.col("endpoint") == endpoint)
+        return materialize(lms.classify_responses(asked), "response-classes")
 
     @cached_property
     def pages(self) -> DataFrame:
-        return lms.course_pages(self.tables.lms_responses, self.classified)
+        return lms.course_pages(self.tables.lms_responses, self._classified(lms.COURSE_ENDPOINT))
 
     @cached_property
     def units(self) -> DataFrame:
@@ -136,9 +141,13 @@ class Staging:
     def affected(self) -> DataFrame:
         return changes.affected_users(self.changed, self.rosters, self.courses)
 
+    @cached_property
+    def learner_classes(self) -> DataFrame:
+        return self._classified(lms.USER_ENDPOINT)
+
     @cached_property
     def user_docs(self) -> DataFrame:
-        return lms.user_documents(self.tables.lms_responses, self.affected, self.classified)
+        return lms.user_documents(self.tables.lms_responses, self.affected, self.learner_classes)
 
     @cached_property
     def scoped(self) -> DataFrame:

@@ -101,11 +101,17 @@ def conflicts(responses: DataFrame) -> DataFrame:
 
 
 def validation_errors(responses: DataFrame) -> DataFrame:
-    """Creates the CRM refused as invalid (status 400), by entity and source key."""
-    refused = responses.where(F.col("status_code") == INVALID).select(
-        "response_id", "entity", F.from_json("body", CRM_SINGLE_BODY).alias("doc")
+    """Creates the CRM refused as invalid (status 400), by entity and source key, with its message."""
+    refused = responses.where((F.col("status_code") == INVALID) & _valid_json(F.col("body"))).select(
+        "response_id",
+        "entity",
+        "received_at",
+        F.get_json_object("body", "$.message").alias("message"),
+        F.from_json("body", CRM_SINGLE_BODY).alias("doc"),
+    )
+    return refused.select(
+        "response_id", "entity", "received_at", "message", *_keys(F.col("entity"), F.col("doc.properties"))
     )
-    return refused.select("response_id", "entity", *_keys(F.col("entity"), F.col("doc.properties")))
 
 
 def crm_quarantine(responses: DataFrame) -> DataFrame:

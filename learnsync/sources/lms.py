@@ -164,6 +164,12 @@ def user_documents(responses: DataFrame, users: DataFrame | None = None, classif
     )
 
 
+def document_courses(docs: DataFrame) -> DataFrame:
+    """Distinct ``(user_id, course_id)`` of the course entries of learner documents."""
+    entries = docs.select("user_id", F.explode("doc.courses").alias("c"))
+    return entries.select("user_id", parse_int(F.col("c.id")).alias("course_id")).where("course_id IS NOT NULL").distinct()
+
+
 def scan_timeline(timeline: DataFrame, units: DataFrame, event_type: str = ANSWERED) -> DataFrame:
     """Events of one type on assignment units, once per event and listing course.
 

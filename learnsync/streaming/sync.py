@@ -1,51 +1,67 @@
-"""The recurring poll as a stream: each micro-batch of landed learner rows is one sync run."""
+"""The recurring poll as a stream: each micro-batch of landed files is one sync run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnsync.plans import run as run_plan
 from learnsync.plans.outbox import read_outbox
-from learnsync.plans.staging import DEFAULT_RUN_MS
-from learnsync.sources.tables import SyncTables
+from learnsync.sources.tables import load_tables, table_path
 from learnsync.streaming.common import landed_path, landed_schema, run_available
 
+# The inputs whose new files start a run: the column that names the learner, if any, and the
+# column with the time of landing.
+ARRIVALS = {
+    "learner_listing": ("id", "landed_at"),
+    "course_listing": (None, "landed_at"),
+    "lms_responses": (None, "fetched_at"),
+    "crm_responses": (None, "received_at"),
+}
+
 
 def stream_sync(
-    spark: SparkSession,
-    source: str,
-    tables: SyncTables,
-    work_root: str,
-    run_ms: int = DEFAULT_RUN_MS,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, data_dir: str, work_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Consume landed learner listing files; run one sync per micro-batch; return the outbox.
+    """Run one sync per micro-batch of files landed in ``data_dir``; return the whole outbox.
+
+    The stream carries only what arrived; the run reads the landed tables as they stand, so
+    courses, documents and CRM answers that land later are seen.  Learners listed in the batch are
+    the changed ones, staged from their newest listed row: an older row that lands late changes
+    nothing.  The run's start is the newest landing time of the batch, and the watermark advances
+    with it.
 
     Micro-batch ``b`` builds state version ``b + 1`` from version ``b`` (or from the given
     tables for the first) under run id ``batch-<b>``: id maps, catalog and watermark carry
     forward, and a replayed micro-batch rebuilds the same version and replaces its own outbox.
-    Every landed learner row is a change (the checkpoint, not the watermark, decides what is
-    new); courses, documents and acks come from ``tables``.
     """
     root = work_root.rstrip("/")
-    reader = spark.readStream.schema(landed_schema(spark, source))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    listing = reader.parquet(landed_path(source))
+    arrivals = None
+    for name, (learner, landed) in ARRIVALS.items():
+        path = table_path(data_dir, name)
+        reader = spark.readStream.schema(landed_schema(spark, path))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        rows = reader.parquet(landed_path(path)).select(
+            (F.col(learner) if learner else F.lit(None)).cast("bigint").alias("id"),
+            F.col(landed).cast("timestamp").alias("landed_at"),
+        )
+        arrivals = rows if arrivals is None else arrivals.unionByName(rows)
 
     def sync(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.agg(F.max(F.unix_millis("landed_at")).alias("ms")).first()["ms"]
         run_plan.run_sync(
             spark,
-            tables.replace(learner_listing=batch),
+            load_tables(spark, data_dir),
             root,
-            run_ms=run_ms,
+            newest or 0,
             version=batch_id + 1,
-            learner_watermark=0,
+            changed_ids=batch.where("id IS NOT NULL").select("id").distinct(),
             run_id=f"batch-{batch_id}",
         )
 
     query = (
-        listing.writeStream.foreachBatch(sync)
+        arrivals.writeStream.foreachBatch(sync)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()

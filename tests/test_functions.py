@@ -124,3 +124,12 @@ def test_decode_entities_once(spark):
     df = spark.createDataFrame([(c,) for c, _ in cases], "name string")
     got = [r.d for r in df.select(decode_entities(F.col("name")).alias("d")).collect()]
     assert got == [e for _, e in cases]
+
+
+def test_integer_text_must_end_with_its_digits(spark):
+    from pyspark.sql import functions as F
+
+    from learnsync.functions.numbers import parse_int
+
+    rows = spark.createDataFrame([("123",), ("123\n",)], "t string").select(parse_int(F.col("t")).alias("n")).collect()
+    assert [r.n for r in rows] == [123, None]

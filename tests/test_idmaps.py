@@ -123,3 +123,13 @@ def test_violations(spark):
         ("contacts", "3", "null_remote_id", None),
         ("enrollments", "1:1", "repeated_key", None),
     }
+
+
+def test_ack_that_restates_the_map_is_the_last_claim(spark):
+    later = [dt.timedelta(seconds=n) for n in range(2)]
+    acks = [("contacts", 1, None, 11, T0 + later[0], 1, 0, False), ("contacts", 1, None, 10, T0 + later[1], 2, 0, False)]
+    given = _maps(spark, [(1, 10)], [], [])
+    assert [r.remote_id for r in idmaps.apply_acks(given, _acks(spark, acks)).maps.collect()] == [10]
+    first = idmaps.apply_acks(given, _acks(spark, acks[:1]))
+    second = idmaps.apply_acks(first.maps, _acks(spark, acks[1:]), first.ledger)
+    assert [r.remote_id for r in second.maps.collect()] == [10]

@@ -30,7 +30,7 @@ def tables(spark, data_root):
 @pytest.fixture(scope="module")
 def clean_run(spark, tables):
     work = tempfile.mkdtemp(prefix="run-clean-")
-    return work, run_plan.run_sync(spark, tables, work)
+    return work, run_plan.run_sync(spark, tables, work, jobs.DEFAULT_RUN_MS)
 
 
 def test_creates_and_updates_partition_staged(spark, clean_run):
@@ -55,10 +55,10 @@ def test_stopped_run_resumes_without_loss_or_doubles(spark, tables, clean_run):
             raise Stop(step)
 
     with pytest.raises(Stop):
-        run_plan.run_sync(spark, tables, work, on_step=stop)
+        run_plan.run_sync(spark, tables, work, jobs.DEFAULT_RUN_MS, on_step=stop)
     store = StateStore(spark, f"{work}/state")
     assert store.latest_version() is None
-    resumed = run_plan.run_sync(spark, tables, work)
+    resumed = run_plan.run_sync(spark, tables, work, jobs.DEFAULT_RUN_MS)
     assert resumed.run_id == clean.run_id
     assert store.latest_version() == 1
     assert _outbox_rows(spark, resumed) == _outbox_rows(spark, clean)
@@ -66,8 +66,8 @@ def test_stopped_run_resumes_without_loss_or_doubles(spark, tables, clean_run):
 
 def test_replayed_run_creates_only_pending_contacts(spark, tables, data_root):
     work = tempfile.mkdtemp(prefix="run-replay-")
-    run_plan.run_sync(spark, tables, work)
-    second = run_plan.run_sync(spark, tables, work)
+    run_plan.run_sync(spark, tables, work, jobs.DEFAULT_RUN_MS)
+    second = run_plan.run_sync(spark, tables, work, jobs.DEFAULT_RUN_MS)
     assert second.version == 2
     creates = {
         int(r.record_key)
@@ -77,7 +77,7 @@ def test_replayed_run_creates_only_pending_contacts(spark, tables, data_root):
     # The second run starts from a watermark advanced to the run start, so it stages a subset.
     assert creates <= pending
     watermark = StateStore(spark, f"{work}/state").read("watermark").first().last_modified_time
-    assert watermark == run_plan.advance_watermark(0, run_plan.DEFAULT_RUN_MS)
+    assert watermark == run_plan.advance_watermark(0, jobs.DEFAULT_RUN_MS)
 
 
 @pytest.mark.parametrize("stop_at", ["staged", "outbox:enrollments", "state-written"])
@@ -90,8 +90,8 @@ def test_stop_at_any_step_resumes(spark, tables, clean_run, stop_at):
             raise Stop(step)
 
     with pytest.raises(Stop):
-        run_plan.run_sync(spark, tables, work, on_step=stop)
-    resumed = run_plan.run_sync(spark, tables, work)
+        run_plan.run_sync(spark, tables, work, jobs.DEFAULT_RUN_MS, on_step=stop)
+    resumed = run_plan.run_sync(spark, tables, work, jobs.DEFAULT_RUN_MS)
     assert (resumed.run_id, resumed.version) == (clean.run_id, 1)
     assert StateStore(spark, f"{work}/state").latest_version() == 1
     assert _outbox_rows(spark, resumed) == _outbox_rows(spark, clean)

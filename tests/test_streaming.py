@@ -51,7 +51,7 @@ def test_learner_changes_stream_equals_batch_after_restart(spark, data_root):
 
 def test_timeline_completers_stream_equals_batch(spark, data_root):
     sf = data_root / "sf0.001"
-    staging = Staging(spark, load_tables(spark, str(sf)))
+    staging = Staging(spark, load_tables(spark, str(sf)), jobs.DEFAULT_RUN_MS)
     files = land(sf / "unit_timeline.parquet", "landed_at", 4)
     work = tempfile.mkdtemp(prefix="timeline-")
     result = streaming.stream_timeline_completers(spark, str(files[0].parent), staging.units, work, max_files_per_trigger=1)
