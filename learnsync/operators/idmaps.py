@@ -91,10 +91,10 @@ def apply_acks(long: DataFrame, acks: DataFrame, ledger: DataFrame | None = None
 
     ``ledger`` holds the claims of earlier applications; without it the application starts
     from the given maps.  An ack that an earlier application saw (same entity, key and id) is
-    not applied again; one that restates the given map is a claim like any other.  A claim is refused when the id's first owner is another key: ``owned`` when the
-    given maps hold it, ``claimed`` when an earlier ack does.  Among a key's accepted claims the
-    latest wins; it replaces the key's map row.  Other map rows stay, NULL ids included; nothing
-    is deleted.
+    not applied again; one that restates the given map is a claim like any other.  A claim is
+    refused when the id's first owner is another key: ``owned`` when the given maps hold it,
+    ``claimed`` when an earlier ack does.  Among a key's accepted claims the latest wins; it
+    replaces the key's map row.  Other map rows stay, NULL ids included; nothing is deleted.
 
     The acks of one application are few compared with the maps, so they are parsed once and
     written, and the maps and the ledger are only probed for the ids and keys they name
@@ -127,7 +127,8 @@ def apply_acks(long: DataFrame, acks: DataFrame, ledger: DataFrame | None = None
         F.max_by(F.struct("user_id", "course_id", "remote_id"), "at").alias("_m")
     ).select("entity", "record_key", "_m.user_id", "_m.course_id", "_m.remote_id")
     kept = long.join(latest.select("entity", "record_key"), ["entity", "record_key"], "left_anti")
-    maps = kept.select(*LONG_COLUMNS).unionByName(latest.select(*LONG_COLUMNS))
+    # Rows of one map lie together in the written files, so reading it skips the other maps' row groups.
+    maps = kept.select(*LONG_COLUMNS).unionByName(latest.select(*LONG_COLUMNS)).sortWithinPartitions("entity")
     new_ledger = ledger.select(*LEDGER_COLUMNS).unionByName(fresh.select(*LEDGER_COLUMNS))
     return AckResult(maps=maps, rejected=rejected, ledger=new_ledger, accepted=accepted)
 

@@ -26,27 +26,6 @@ def properties_json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
 
 
-def create_records(plan: DataFrame, spec: EntitySpec) -> DataFrame:
-    """``(entity, record_key, properties, payload)``: payload is ``{"properties": P}``."""
-    props = properties_json(plan.columns)
-    return plan.select(
-        F.lit(spec.name).alias("entity"),
-        spec.record_key().alias("record_key"),
-        props.alias("properties"),
-    ).withColumn("payload", F.concat(F.lit('{"properties":'), F.col("properties"), F.lit("}")))
-
-
-def update_records(plan: DataFrame, spec: EntitySpec) -> DataFrame:
-    """``(entity, record_key, remote_id, payload)``: payload is ``{"id": id, "properties": P}``."""
-    columns = [c for c in plan.columns if c != "remote_id"]
-    return plan.select(
-        F.lit(spec.name).alias("entity"),
-        spec.record_key().alias("record_key"),
-        "remote_id",
-        with_id(F.col("remote_id"), properties_json(columns)).alias("payload"),
-    )
-
-
 def sync_records(planned: DataFrame, spec: EntitySpec) -> DataFrame:
     """``(entity, action, record_key, remote_id, properties, payload)`` of records with their CRM ids.
 

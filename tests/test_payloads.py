@@ -5,21 +5,17 @@ from __future__ import annotations
 import json
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from learnsync.operators.entities import CONTACTS
-from learnsync.operators.payloads import batch_payloads, create_records, update_records
+from learnsync.operators.payloads import batch_payloads, sync_records
 
 
 def test_create_and_update_payloads_keep_nulls(spark):
-    plan = spark.createDataFrame(
-        [(7, "Jo", None, "remote-id-1")], "user_id bigint, firstname string, email string, token string"
-    ).drop("token")
-    created = json.loads(create_records(plan, CONTACTS).first().payload)
-    assert created == {"properties": {"user_id": 7, "firstname": "Jo", "email": None}}
-    updates = plan.withColumn("remote_id", F.lit(99).cast("bigint"))
-    updated = json.loads(update_records(updates, CONTACTS).first().payload)
-    assert updated == {"id": 99, "properties": {"user_id": 7, "firstname": "Jo", "email": None}}
+    schema = "user_id bigint, firstname string, email string, remote_id bigint"
+    staged = spark.createDataFrame([(7, "Jo", None, None), (8, "Jo", None, 99)], schema)
+    created, updated = sync_records(staged, CONTACTS).orderBy("record_key").collect()
+    assert (created.action, updated.action) == ("create", "update")
+    assert json.loads(created.payload) == {"properties": {"user_id": 7, "firstname": "Jo", "email": None}}
+    assert json.loads(updated.payload) == {"id": 99, "properties": {"user_id": 8, "firstname": "Jo", "email": None}}
 
 
 def test_batch_laws(spark):
