@@ -24,14 +24,35 @@ from learnsync.session import materialize
 MALE_TITLES = "Mr|Herr|Herrn|Monsieur|Señor|Sr|Signor|Господин|Г-н"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Госпожа|Г-жа"
 
+# Ends of numbers and entities that start with a digit.
+END = r"(?![\p{L}\p{N}])"
+EMAIL = r"[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)"
+SSN = r"\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])"
+# A card number in one run or in the groups printed on cards; some issuers add a fifth group.
+CARD = (
+    rf"(?:\d{{13,19}}|(?:5[0678]|6[237])\d\d(?: \d{{4}}){{3}} \d{{1,3}}(?![.-]\d)|\d{{4}}(?:(?: \d{{4}}){{3}}|(?:-\d{{4}}){{3}})"
+    rf"|3\d{{3}}(?: \d{{6}} \d{{4,5}}|-\d{{6}}-\d{{4,5}})){END}"
+)
+# A space within a number, but not one before another entity.  In a long row of groups of four, the
+# last ones are the card.
+GAP = rf" (?!{IP}|{SSN}|{CARD}(?:(?: \d{{4}}){{4}})*+(?! \d{{4}}{END})|{EMAIL})"
+# After a subscriber number like 123-4567, 45-67 or eight digits in a run, a space ends a phone number.
+PHONE_GAP = rf"(?<!\d{{3}}-\d{{4}}|-\d\d-\d\d|\d{{8}}){GAP}"
+ABROAD = rf"\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?:[.-]|{PHONE_GAP})?\d{{2,4}}){{1,4}}"
+
 KINDS = {
-    "email": r"[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": EMAIL,
     "secret": r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_=-]{8,}+|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,}+|[0-9a-f]{32,}+(?![\p{L}\p{N}])",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "card": r"\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
-    "ssn": r"\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?![\p{L}\p{N}])",
-    "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)",
+    "ip": IP,
+    "card": rf"{CARD}|(?!{SSN}|\d{{3}}[ -]\d{{3}}-\d{{4}}{END})\d(?:(?:-|{GAP})?\d){{12,18}}{END}",
+    "ssn": SSN,
+    # Ten digits after +1; elsewhere preferably an end that no further group is tied to.
+    "phone": (
+        rf"\+1[ .-]?(?:\(\d{{3}}\)|\d{{3}})[ .-]?\d{{3}}[ .-]?\d{{4}}{END}|{ABROAD}(?![\p{{L}}\p{{N}}]|[.-]\d)|{ABROAD}{END}"
+        rf"|(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}{END}"
+    ),
     "person": rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}[\p{{L}}'’-]++(?: \p{{Lu}}[\p{{L}}'’-]++){{0,2}}",
 }
 # What stays of an entity: the name and quote before a credential, a phone number's country code.

@@ -308,6 +308,25 @@ def test_surrogates_keep_kind_format_and_identity(spark, odd, empty):
     assert surrogates.replace_entities(empty, "key").count() == 0
 
 
+def test_neighbouring_entities_are_told_apart(spark):
+    # Made-up numbers; each is replaced as if it stood alone, whatever comes after it.
+    numbers = [
+        "4845168114407329", "4111 1111 1111 1111", "4111-1111-1111-1111", "+1 (826) 555-4081", "+49 (030) 123-4567", "+4915112345678",
+        "555-123-4567", "123-45-6789",
+    ]
+    others = ["97.51.17.204", "190.137.223.204", "123-45-6789", "4845168114407320", "4111 1111 1111 1112", "7up@firm.example.org"]
+    pairs = [(a, b) for a in numbers for b in others] + [("+49 30 1234 5678", b) for b in others]
+    rows = [(f"{a} {b}", a, b) for a, b in pairs] + [(f"{a} 25", a, "25") for a in numbers]
+    rows += [(a, a, "") for a in {a for a, _ in pairs}] + [(b, b, "") for b in others]
+    docs = spark.createDataFrame(rows, "text string, a string, b string")
+    found = {(r.a, r.b): r.text for r in surrogates.replace_entities(docs, "key").collect()}
+    for (a, b), text in found.items():
+        if b:
+            assert text == f"{found[a, '']} {found.get((b, ''), b)}", (a, b)
+        else:
+            assert text != a
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     # With three family names of one syllable each, four people collide until titles are told apart.
     monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ["ka", "lo"], "cyrillic": ["ка"]})
