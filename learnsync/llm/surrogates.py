@@ -1,7 +1,10 @@
 """Replace personal data by keyed surrogates of the same kind and format.
 
 Detected entities are e-mail addresses, phone, card, bank-account and social-security numbers,
-IPv4 addresses, credentials and names that follow a form of address.  A surrogate is derived from
+IPv4 addresses, credentials and names that follow a form of address.  Where a document introduces a
+name that way, the name is replaced wherever else the document has it, with or without a title.
+Given and family names have surrogates of their own, so "Mr. John Smith", "Mr. Smith" and "Smith"
+go on to share a family name.  A surrogate is derived from
 a secret key and the entity alone, so one entity reads the same in every document (also when a
 number is spaced differently), while nobody without the key can link the two.  Names keep gender
 and script, numbers keep their separators, card numbers keep the validity of their check digit.
@@ -41,6 +44,10 @@ GAP = rf" (?!{IP}|{SSN}|{CARD}(?:(?: \d{{4}}){{4}})*+(?! \d{{4}}{END})|{EMAIL})"
 PHONE_GAP = rf"(?<!\d{{3}}-\d{{4}}|-\d\d-\d\d|\d{{8}}){GAP}"
 ABROAD = rf"\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?:[.-]|{PHONE_GAP})?\d{{2,4}}){{1,4}}"
 
+# A name without a possessive ending.
+NAME = r"\p{Lu}(?=[\p{L}'’-])\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++)*+"
+TITLED = rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {NAME}(?: {NAME}){{0,2}}"
+
 KINDS = {
     "email": EMAIL,
     "secret": r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_=-]{8,}+|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,}+|[0-9a-f]{32,}+(?![\p{L}\p{N}])",
@@ -53,7 +60,7 @@ KINDS = {
         rf"\+1[ .-]?(?:\(\d{{3}}\)|\d{{3}})[ .-]?\d{{3}}[ .-]?\d{{4}}{END}|{ABROAD}(?![\p{{L}}\p{{N}}]|[.-]\d)|{ABROAD}{END}"
         rf"|(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}{END}"
     ),
-    "person": rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}[\p{{L}}'’-]++(?: \p{{Lu}}[\p{{L}}'’-]++){{0,2}}",
+    "person": TITLED,
 }
 # What stays of an entity: the name and quote before a credential, a phone number's country code.
 KEPT = r"\A(?:(?i:token|secret|pass[a-z]+|[a-z]+[_-]?key)\s*[=:]\s*[\"']?|AKIA|ghp_|sk-|\+\d{1,3}(?=[ .(-]))?"
@@ -96,12 +103,31 @@ def kind_of(entity: Column) -> Column:
     return kind
 
 
+def _is_person(entity: Column) -> Column:
+    return entity.rlike(rf"\A{TITLED}\z")
+
+
+def parts_of(entity: Column) -> Column:
+    """``kind`` and ``entity`` of all that has a surrogate of its own.
+
+    That is the entity as a whole or, for a person, each name after the title: given names of a
+    gender, then the family name.
+    """
+    words = F.split(entity, " ")
+    given = F.when(F.regexp_replace(words[0], r"\.", "").isin(FEMALE_TITLES.split("|")), "female").otherwise("male")
+    names = F.transform(
+        F.slice(words, 2, F.size(words)),
+        lambda name, at: F.struct(F.when(at == F.size(words) - 2, "family").otherwise(given).alias("kind"), name.alias("entity")),
+    )
+    return F.when(_is_person(entity), names).otherwise(F.array(F.struct(kind_of(entity).alias("kind"), entity.alias("entity"))))
+
+
 def canonical(entity: Column, kind: Column) -> Column:
     """What makes two mentions the same entity: case and separators don't."""
     bare = F.regexp_replace(entity, r"[^\p{L}\p{N}]", "")
     return (
         F.when(kind == "email", F.lower(entity))
-        .when(kind == "person", F.lower(F.regexp_replace(entity, r"\.", "")))
+        .when(kind.isin("male", "female", "family"), F.lower(entity))
         .when(kind.isin("secret", "ip"), entity)
         .otherwise(bare)
     )
@@ -162,20 +188,18 @@ def _refill(layout: Column, digits: Column) -> Column:
     )
 
 
-def _person(entity: Column, digest: Column) -> Column:
-    """The title stays; given names keep gender and script, the last word becomes a family name."""
-    title = F.regexp_extract(entity, r"\A\S+ ", 0)
-    female = F.regexp_replace(title, r"[. ]+\z", "").isin(FEMALE_TITLES.split("|"))
-    words = F.size(F.split(entity, " ")) - 1
+def _name(entity: Column, kind: Column, digest: Column, attempt: Column) -> Column:
+    """A name of the same script; given names keep the gender, and further attempts double them."""
+
+    def syllables(script: str, count: int) -> Column:
+        return F.initcap(F.concat(*(_pick(SYLLABLES[script], digest, at) for at in range(2, 2 + count))))
 
     def named(script: str) -> Column:
-        given = F.when(female, _pick(NAMES[script, "female"], digest, 0)).otherwise(_pick(NAMES[script, "male"], digest, 0))
-        middle = F.when(female, _pick(NAMES[script, "female"], digest, 1)).otherwise(_pick(NAMES[script, "male"], digest, 1))
-        family = F.initcap(F.concat(*(_pick(SYLLABLES[script], digest, at) for at in range(2, 7))))
-        return F.concat_ws(" ", F.when(words > 1, given), F.when(words > 2, middle), family)
+        given = F.when(kind == "female", _pick(NAMES[script, "female"], digest, 0)).otherwise(_pick(NAMES[script, "male"], digest, 0))
+        given = F.when(attempt > 0, F.concat(given, F.lit("-"), syllables(script, 4))).otherwise(given)
+        return F.when(kind == "family", syllables(script, 5)).otherwise(given)
 
-    cyrillic = F.regexp_replace(entity, r"\A\S+ ", "").rlike(r"\p{IsCyrillic}")
-    return F.concat(title, F.when(cyrillic, named("cyrillic")).otherwise(named("latin")))
+    return F.when(entity.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
 
 
 def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column:
@@ -198,7 +222,7 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column
             .when(kind == "secret", F.concat(kept, F.when(value.rlike(r"\A[0-9a-f]+\z"), hexadecimal).otherwise(_scrambled(value, digest))))
             .when(kind == "card", _refill(entity, _card(entity, digest)))
             .when(kind == "ip", F.concat_ws(".", *((_draw(digest, at, 223) + 1).cast("string") for at in range(4))))
-            .when(kind == "person", _person(entity, digest))
+            .when(kind.isin("male", "female", "family"), _name(entity, kind, digest, attempt))
             .otherwise(F.concat(kept, _scrambled(value, digest)))
         )
 
@@ -207,14 +231,14 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column
 
 
 def _redrawn(entities: DataFrame, key: str) -> DataFrame | None:
-    """Entities (``kind``, ``canonical``, ``attempt``) whose first surrogate was taken already.
+    """Those of ``entities`` (as ``parts_of`` gives them) whose first surrogate was taken already.
 
+    Returns ``kind``, ``canonical`` and ``attempt``.
     A surrogate is taken if a smaller entity of the kind has it or if it is itself an entity of
     the corpus.  None if every first surrogate stands.
     """
     pool = (
-        entities.withColumn("kind", kind_of(F.col("entity")))
-        .withColumn("canonical", canonical(F.col("entity"), F.col("kind")))
+        entities.withColumn("canonical", canonical(F.col("entity"), F.col("kind")))
         .groupBy("kind", "canonical")
         .agg(F.min("entity").alias("entity"))
         .withColumn("attempt", F.lit(0))
@@ -243,12 +267,13 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", output: str
     """Write into ``output`` the text with every detected entity replaced; add ``n_entities``.
 
     Other columns and texts without entities stay as they are; NULL stays NULL with
-    ``n_entities`` 0.  Equal entities have equal surrogates in all rows, different entities of a
+    ``n_entities`` 0.  Names without a title count where the document has them with one.  Equal entities have equal surrogates in all rows, different entities of a
     kind different ones.
     """
     body = F.col(text)
     found = F.regexp_extract_all(body, F.lit(ANY), F.lit(0))
     entities = docs.where(body.rlike(ANY)).select(F.explode(found).alias("entity")).distinct()
+    entities = entities.select(F.inline(parts_of(F.col("entity"))))
     redrawn = _redrawn(entities, key)
     digest = F.sha2(body, 256)
     if redrawn is None:
@@ -257,7 +282,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", output: str
         mentions = (
             docs.where(body.rlike(ANY))
             .select(digest.alias("_digest"), F.explode(found).alias("entity"))
-            .withColumn("kind", kind_of(F.col("entity")))
+            .select("_digest", F.inline(parts_of(F.col("entity"))))
             .withColumn("canonical", canonical(F.col("entity"), F.col("kind")))
             .select("_digest", "kind", "canonical")
             .distinct()
@@ -269,20 +294,42 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", output: str
         docs = docs.withColumn("_digest", digest).join(of_text, "_digest", "left").drop("_digest")
         attempts = F.col("_attempts")
 
+    def replaced_part(part: Column) -> Column:
+        entity, kind = part["entity"], part["kind"]
+        if attempts is None:
+            return surrogate(entity, kind, key, F.lit(0))
+        attempt = F.try_element_at(attempts, F.concat_ws("|", kind, canonical(entity, kind)))
+        return surrogate(entity, kind, key, F.coalesce(attempt, F.lit(0)))
+
     def replaced(entity: Column) -> Column:
-        def of_kind(kind: Column) -> Column:
-            if attempts is None:
-                return surrogate(entity, kind, key, F.lit(0))
-            attempt = F.try_element_at(attempts, F.concat_ws("|", kind, canonical(entity, kind)))
-            return surrogate(entity, kind, key, F.coalesce(attempt, F.lit(0)))
+        title = F.when(_is_person(entity), F.regexp_extract(entity, r"\A\S+ ", 0)).otherwise("")
+        return F.concat(title, F.array_join(F.transform(parts_of(entity), replaced_part), " "))
 
-        return _let(kind_of(entity), of_kind)
+    def filled(clean: Column, fakes: Column) -> Column:
+        return F.array_join(F.zip_with(clean, fakes, lambda text, fake: F.concat(text, F.coalesce(fake, F.lit("")))), "")
 
     between = F.split(body, ANY, -1)
-    parts = F.zip_with(between, F.transform(found, replaced), lambda clean, fake: F.concat(clean, F.coalesce(fake, F.lit(""))))
-    has = body.rlike(ANY)
+    names = F.flatten(F.transform(F.filter(found, _is_person), parts_of))
+    bare = F.concat(
+        F.lit(r"(?<![\p{L}\p{N}_]|\p{L}['’-])(?:"), F.array_join(names["entity"], "|"), F.lit(r")(?![\p{L}\p{N}_]|-\p{L})")
+    )
+
+    def renamed(known: Column) -> Column:
+        """The text between entities, without the names that titled mentions tell."""
+
+        def of_segment(segment: Column) -> Column:
+            again = F.regexp_extract_all(segment, known["bare"], F.lit(0))
+            fakes = F.transform(again, lambda name: F.get(known["fakes"], F.array_position(known["names"], name).cast("int") - 1))
+            return filled(F.split(segment, known["bare"], -1), fakes)
+
+        return F.transform(between, of_segment)
+
+    known = F.struct(bare.alias("bare"), names["entity"].alias("names"), F.transform(names, replaced_part).alias("fakes"))
+    has, has_names = body.rlike(ANY), body.rlike(rf"(?<![\p{{L}}\p{{N}}_]){TITLED}") & (F.size(names) > 0)
+    clean = F.when(has_names, _let(known, renamed)).otherwise(between)
+    again = F.size(F.split(F.array_join(between, "\n"), bare, -1)) - 1
     return docs.select(
         *[c for c in docs.columns if c not in (output, "_attempts", "n_entities")],
-        F.when(has, F.array_join(parts, "")).otherwise(body).alias(output),
-        F.when(has, F.size(between) - 1).otherwise(0).alias("n_entities"),
+        F.when(has, filled(clean, F.transform(found, replaced))).otherwise(body).alias(output),
+        F.when(has, F.size(between) - 1 + F.when(has_names, again).otherwise(0)).otherwise(0).alias("n_entities"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import tempfile
 from collections import Counter
 
@@ -327,6 +328,22 @@ def test_neighbouring_entities_are_told_apart(spark):
             assert text != a
 
 
+def test_a_name_reads_the_same_with_and_without_title(spark):
+    # Made-up people.
+    texts = [
+        "Mr. John Smith met Mr. Smith. Smith left, and so did John Smith's dog.",
+        "Mrs. Smith knows Smithers, Smith-Jones and the smith.",
+        "Smith and John are names that nobody introduces, 10.1.2.3",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in surrogates.replace_entities(docs, "key").collect()}
+    told = re.fullmatch(r"Mr\. (\S+) (\w+) met Mr\. (\w+)\. (\w+) left, and so did (\S+) (\w+)'s dog\.", found[0].text)
+    given, family = told[1], told[2]
+    assert told.groups() == (given, family, family, family, given, family) and {given, family}.isdisjoint({"John", "Smith"})
+    assert found[1].text == f"Mrs. {family} knows Smithers, Smith-Jones and the smith."
+    assert found[2].text.startswith("Smith and John are") and [found[n].n_entities for n in range(3)] == [5, 1, 1]
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     # With three family names of one syllable each, four people collide until titles are told apart.
     monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ["ka", "lo"], "cyrillic": ["ка"]})
