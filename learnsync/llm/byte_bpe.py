@@ -3,8 +3,9 @@
 Texts longer than a chunk are cut into chunks that overlap, and each chunk is pre-tokenised on its
 own.  A chunk may start inside a pre-token, but its boundaries soon fall on those of the chunk
 before it; from the first boundary that both have in the overlap, the two agree.  The text is cut
-there, the pieces are encoded in parallel and their ids joined.  Where an overlap has no common
-boundary (one pre-token longer than it), the document is encoded in one piece.  Decoding joins the
+there, the pieces are encoded in parallel and their ids joined.  No cut follows white space, since
+how a run of it is taken depends on what comes after.  Where an overlap has no common boundary to
+cut at (one pre-token longer than it), the document is encoded in one piece.  Decoding joins the
 bytes of the ids.
 """
 
@@ -40,8 +41,12 @@ def load_encoding(ranks_file: str, split: str = SPLIT) -> tiktoken.Encoding:
 
 
 def boundaries(text: str, split: str = SPLIT) -> list[int]:
-    """Where pre-tokens start; the last two are left out, as more text could change them."""
-    return [match.start() for match in regex.finditer(split, text)][:-2]
+    """Where pre-tokens start that don't follow white space.
+
+    The last two pre-tokens are left out, as more text could change them.
+    """
+    starts = [match.start() for match in regex.finditer(split, text)][:-2]
+    return [at for at in starts if at == 0 or not text[at - 1].isspace()]
 
 
 def _encoded(frame: DataFrame, ranks_file: str, split: str) -> DataFrame:

@@ -247,6 +247,15 @@ def test_chunks_encode_like_whole_texts(odd, chunk, overlap):
     assert all(r.ids == encoding.encode_ordinary(r.same) and bytes(r["bytes"]) == r.same.encode() for r in rows)
 
 
+def test_no_cut_between_a_blank_line_and_the_next_paragraph(spark):
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    text = "word " * 9 + "end\n\n" + "word " * 40
+    assert text[48:51] == "\n\nw"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    ids = byte_bpe.encode_documents(docs, ranks, chunk=50, overlap=30).first().ids
+    assert ids == byte_bpe.load_encoding(ranks).encode_ordinary(text)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_cached_counts_equal_the_library(spark, odd, name):
     file, cache = vocabulary(name), tempfile.mkdtemp(prefix="counts-") + "/cache"
