@@ -1,10 +1,10 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-A document is a set of five-word shingles, weighted by how often they occur.  In ProbMinHash every
-shingle sends arrivals at exponentially distributed times, the faster the heavier it is, to random
-places of a signature; each place keeps the shingle that came first.  Arrivals later than the
-slowest place are never drawn.  Two documents agree in a place with the probability Jaccard
-similarity of their weighted shingles.
+A document is a set of five-word shingles.  In ProbMinHash every shingle sends arrivals at
+exponentially distributed times, the faster the heavier it is, to random places of a signature;
+each place keeps the shingle that came first.  Arrivals later than the slowest place are never
+drawn.  All shingles weigh the same, however often a text repeats them, so two documents agree in a
+place with the probability of the Jaccard similarity that is verified in the end.
 
 1. Equal texts are reduced to one.
 2. Signatures are cut into bands; texts that share a band meet in a bucket.  Within it, those whose
@@ -146,11 +146,11 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     shingler = Shingler()
     for batch in batches:
         bands, compact = [None] * len(batch), [None] * len(batch)
-        found = [np.unique(shingler.shingles(text), return_counts=True) for text in batch["text"]]
-        filled = [n for n, (shingles, _) in enumerate(found) if shingles.size]
+        found = [np.unique(shingler.shingles(text)) for text in batch["text"]]
+        filled = [n for n, shingles in enumerate(found) if shingles.size]
         for start in range(0, len(filled), 256):
             part = filled[start : start + 256]
-            rows = signatures([found[n][0] for n in part], [1 + np.log(found[n][1]) for n in part])
+            rows = signatures([found[n] for n in part], [np.ones(found[n].size) for n in part])
             keys = np.zeros((len(part), BANDS), "uint64")
             for place in range(BAND_PLACES):
                 keys = mixed(keys * MIX + rows[:, place::BAND_PLACES] + np.arange(1, BANDS + 1, dtype="uint64"))

@@ -119,6 +119,15 @@ def test_classes_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(smallest.values()))
 
 
+def test_texts_that_repeat_a_passage_are_still_found(spark):
+    texts = [prose(n, 200).split() for n in range(12)]
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    rows += [(100 + n, " ".join(words[:60] * 29 + words)) for n, words in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {n: n % 100 for n, _ in rows}
+
+
 def test_large_clusters_are_cut_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     clusters = spark.createDataFrame([(n, 0) for n in range(11)], "node long, root long")
