@@ -92,6 +92,12 @@ def noisy_or(logits: np.ndarray, owners: np.ndarray, documents: int) -> np.ndarr
 
 @dataclass
 class SentenceModel:
+    """Weights of n-grams and the score of a sentence without any.
+
+    A model without weights can't tell sentences apart: every text, however long, scores like an
+    empty one.
+    """
+
     weights: np.ndarray
     bias: float
     _words: dict[str, float] = field(default_factory=dict, repr=False)
@@ -118,7 +124,7 @@ class SentenceModel:
         lengths = np.array([len(each) for each in words])
         out = pd.DataFrame({"score": np.zeros(len(texts)), "toxic_sentences": 0, "worst_sentence": None})
         out["score"] = 1 / (1 + np.exp(-self.bias))
-        if not lengths.sum():
+        if not lengths.sum() or not self.weights.any():
             return out
         flat = self.word_scores(words)
         ends = flat > ENDS / 2
@@ -148,13 +154,14 @@ def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray, steps: int
     Full-batch gradient steps with momentum, scaled by the steepest weight alone: n-grams seen
     in many sentences move first, rare ones hardly at all.  Few labels can make long steps
     overshoot: if the likelihood ends below that of a constant score, training starts again with
-    the next of ``rates``, and the likeliest model is kept.
+    the next of ``rates``, and the likeliest model is kept.  Without texts of both labels there is
+    nothing to learn, and the model has no weights.
     """
     ids: dict[str, int] = {}
     words = [np.fromiter((ids.setdefault(word, len(ids)) for word in text.split()), "int32") for text in texts]
     kept = [n for n, each in enumerate(words) if each.size]
     weights, bias = np.zeros(BUCKETS), -5.0
-    if not kept:
+    if len(set(labels[kept])) < 2:
         return SentenceModel(weights.astype("float32"), bias)
     words, labels, importance = [words[n] for n in kept], labels[kept], importance[kept] / importance[kept].sum()
     lengths = np.array([each.size for each in words])
@@ -198,7 +205,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, sample_per_class:
 
     ``labels`` has ``doc_id`` and ``toxic``; ``usable`` selects the ids that may be learned from.
     An id labelled twice counts as toxic if one label says so; NULL ids and labels are left out.
-    The sample is the only text that meets in one task.  Without labels of both kinds every
+    The sample is the only text that meets in one task.  Without documents of both labels every
     document gets the same low score.
     """
     known = (

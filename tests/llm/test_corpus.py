@@ -91,6 +91,14 @@ def test_toxicity_of_odd_rows(spark, odd, empty):
     assert toxicity.score_toxicity(empty, toxicity.train(empty, labels.limit(0), F.lit(True))).count() == 0
 
 
+def test_long_documents_stay_clean_without_labels_of_both_kinds(spark):
+    docs = spark.createDataFrame([(1, "A calm sentence. " * 400), (2, "Short."), (3, None)], "doc_id long, text string")
+    for known in ([], [(1, 0)], [(1, 1), (2, 1)], [(1, 1), (9, 0)], [(1, 1), (3, 0)]):
+        labels = spark.createDataFrame(known, "doc_id long, toxic int")
+        scores = {r.score for r in toxicity.score_toxicity(docs, toxicity.train(docs, labels, F.lit(True))).collect()}
+        assert len(scores) == 1 and max(scores) < 0.01, known
+
+
 # ---------------------------------------------------------------- near duplicates
 
 
