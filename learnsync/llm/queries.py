@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnsync.llm import byte_bpe, fertility, fingerprints, mixing, near_duplicates, sharding, surrogates, token_counts, toxicity, url_filters
+from learnsync.llm import (
+    byte_bpe,
+    fertility,
+    fingerprints,
+    licenses,
+    mixing,
+    near_duplicates,
+    sharding,
+    surrogates,
+    token_alignment,
+    token_counts,
+    toxicity,
+    url_filters,
+)
 from learnsync.session import fresh_folder
 from learnsync.sources.tables import read_table
 
@@ -123,3 +136,16 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.find_licenses(docs).drop("text")
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    byte_file, piece_file = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_tokens(docs, byte_file, piece_file, ["doc_id"])
