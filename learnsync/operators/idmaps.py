@@ -5,9 +5,8 @@ course_id, remote_id)``; ``user_id`` is NULL for courses and ``course_id`` NULL
 
 Claims are ordered by ``(received_at, response_id, pos)``.  Every CRM id is first owned by
 the map that already holds it, then by the earliest claim of it; any other key claiming that
-id is refused.  This is kept as a ledger of claims whose oldest entries are the given map's
-rows, so applying acks in several micro-batches (carrying the ledger forward) gives the same
-maps as applying them all at once.
+id is refused.  A ledger remembers this with one row per CRM id, so applying acks in several
+micro-batches in the order they were received gives the same maps as applying them all at once.
 """
 
 from __future__ import annotations
@@ -21,8 +20,9 @@ from learnsync.operators.entities import record_key_of
 from learnsync.session import materialize
 
 LONG_COLUMNS = ["entity", "record_key", "user_id", "course_id", "remote_id"]
-LEDGER_COLUMNS = [*LONG_COLUMNS, "at"]
-MAP_PHASE, ACK_PHASE = 0, 1
+MAP_SCHEMA = "entity string, record_key string, user_id long, course_id long, remote_id long"
+LEDGER_SCHEMA = "entity string, remote_id long, owner string, holders long, acked boolean"
+LEDGER_COLUMNS = ["entity", "remote_id", "owner", "holders", "acked"]
 
 
 def long_maps(contact_map: DataFrame, course_map: DataFrame, enrollment_map: DataFrame) -> DataFrame:
@@ -51,25 +51,16 @@ def _key() -> Column:
     return record_key_of(F.col("entity"), F.col("user_id"), F.col("course_id"))
 
 
-def _position(phase: int, received_at: Column, response_id: Column, pos: Column) -> Column:
-    return F.struct(
-        F.lit(phase).alias("phase"),
-        received_at.alias("received_at"),
-        response_id.cast("bigint").alias("response_id"),
-        pos.cast("int").alias("pos"),
-    )
-
-
 def seed_ledger(long: DataFrame) -> DataFrame:
-    """Claims held by the given maps; they precede every acknowledgement."""
-    none = F.lit(None)
-    at = _position(MAP_PHASE, none.cast("timestamp"), none, none)
-    return long.where(F.col("remote_id").isNotNull()).select(*LONG_COLUMNS, at.alias("at"))
+    """The ledger of the given maps: one row per CRM id with its ``owner`` and how many keys hold it."""
+    return long.where(F.col("remote_id").isNotNull()).groupBy("entity", "remote_id").agg(
+        F.min("record_key").alias("owner"), F.count_distinct("record_key").alias("holders"), F.lit(False).alias("acked")
+    )
 
 
 def distinct_acks(acks: DataFrame) -> DataFrame:
     """Usable acks (``bad`` false), identical ones counted once at their earliest claim."""
-    at = _position(ACK_PHASE, F.col("received_at"), F.col("response_id"), F.col("pos"))
+    at = F.struct("received_at", F.col("response_id").cast("bigint").alias("response_id"), F.col("pos").cast("int").alias("pos"))
     return (
         acks.where(~F.col("bad"))
         .withColumn("record_key", _key())
@@ -78,59 +69,72 @@ def distinct_acks(acks: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class JudgedAcks:
+    map_rows: DataFrame  # rows that take the place of their keys' map rows, long form
+    rejected: DataFrame  # entity, user_id, course_id, remote_id, reason
+    ledger_rows: DataFrame  # ledger rows of the ids that the acks name
+
+
+def judge_acks(incoming: DataFrame, ledger: DataFrame) -> JudgedAcks:
+    """Decide which of ``distinct_acks`` hold.
+
+    ``ledger`` needs no rows besides those of the ids that the acks name.  An accepted ack that is
+    delivered again changes nothing; a refused one is refused again.
+    """
+    id_key = ["entity", "remote_id"]
+    known = ledger.join(incoming.select(*id_key).distinct(), id_key, "left_semi")
+    first = incoming.groupBy(*id_key).agg(F.min(F.struct("at", "record_key"))["record_key"].alias("_first"))
+    judged = (
+        incoming.join(first, id_key)
+        .join(known, id_key, "left")
+        .withColumn("owner", F.coalesce("owner", "_first"))
+        .withColumn("holders", F.coalesce("holders", F.lit(0)))
+        .withColumn("acked", F.coalesce("acked", F.lit(False)))
+    )
+    other = F.col("owner") != F.col("record_key")
+    owned = (F.col("holders") > 1) | ((F.col("holders") == 1) & other)
+    judged = judged.withColumn("reason", F.when(owned, "owned").when(other, "claimed"))
+    rejected = judged.where("reason IS NOT NULL").select("entity", "user_id", "course_id", "remote_id", "reason")
+    latest = judged.where("reason IS NULL AND NOT acked").groupBy("entity", "record_key").agg(
+        F.max_by(F.struct("user_id", "course_id", "remote_id"), "at").alias("_m")
+    )
+    ledger_rows = judged.groupBy(*id_key).agg(
+        F.first("owner").alias("owner"),
+        F.first("holders").alias("holders"),
+        F.max(F.col("acked") | F.col("reason").isNull()).alias("acked"),
+    )
+    return JudgedAcks(
+        map_rows=latest.select("entity", "record_key", "_m.user_id", "_m.course_id", "_m.remote_id"),
+        rejected=rejected,
+        ledger_rows=ledger_rows.select(*LEDGER_COLUMNS),
+    )
+
+
 @dataclass(frozen=True)
 class AckResult:
     maps: DataFrame  # long form of the new maps
     rejected: DataFrame  # entity, user_id, course_id, remote_id, reason
-    ledger: DataFrame  # claims to carry into the next application
-    accepted: DataFrame  # the accepted claims of this application, long form plus ``at``
+    ledger: DataFrame  # to carry into the next application
 
 
 def apply_acks(long: DataFrame, acks: DataFrame, ledger: DataFrame | None = None) -> AckResult:
-    """Merge acks into the long maps.
-
-    ``ledger`` holds the claims of earlier applications; without it the application starts
-    from the given maps.  An ack that an earlier application saw (same entity, key and id) is
-    not applied again; one that restates the given map is a claim like any other.  A claim is
-    refused when the id's first owner is another key: ``owned`` when the given maps hold it,
-    ``claimed`` when an earlier ack does.  Among a key's accepted claims the latest wins; it
-    replaces the key's map row.  Other map rows stay, NULL ids included; nothing is deleted.
-
-    The acks of one application are few compared with the maps, so they are parsed once and
-    written, and the maps and the ledger are only probed for the ids and keys they name
-    (semi joins the optimizer can broadcast); each large input is read in one pass per use.
+    """Merge acks into the long maps, all as frames.
+
+    Without a ``ledger`` of earlier applications it starts from the given maps.  A claim is refused
+    when its id belongs to another key: ``owned`` when the given maps hold it, ``claimed`` when an
+    earlier ack does.  Among a key's accepted claims the latest wins; it replaces the key's map row.
+    Other map rows stay, NULL ids included; nothing is deleted.
     """
     ledger = seed_ledger(long) if ledger is None else ledger
-    incoming = materialize(distinct_acks(acks), "acks")
-    ack_keys = ["entity", "record_key", "remote_id"]
-    applied = ledger.where(F.col("at.phase") == ACK_PHASE)
-    seen = applied.join(incoming.select(*ack_keys), ack_keys, "left_semi").select(*ack_keys)
-    fresh = incoming.join(seen, ack_keys, "left_anti")
-    ids = fresh.select("entity", "remote_id").distinct()
-    relevant = ledger.join(ids, ["entity", "remote_id"], "left_semi")
-    claims = relevant.select(*LEDGER_COLUMNS).unionByName(fresh.select(*LEDGER_COLUMNS))
-    owners = claims.groupBy("entity", "remote_id").agg(
-        F.min(F.struct("at", "record_key")).alias("_first"),
-        F.count_distinct(F.when(F.col("at.phase") == MAP_PHASE, F.col("record_key"))).alias("_map_keys"),
-    )
-    judged = fresh.join(owners, ["entity", "remote_id"], "left")
-    owned = (F.col("_map_keys") > 1) | (
-        (F.col("_first.at.phase") == MAP_PHASE) & (F.col("_first.record_key") != F.col("record_key"))
+    judged = judge_acks(materialize(distinct_acks(acks), "acks"), ledger)
+    kept = long.join(judged.map_rows.select("entity", "record_key"), ["entity", "record_key"], "left_anti")
+    old_claims = ledger.join(judged.ledger_rows.select("entity", "remote_id"), ["entity", "remote_id"], "left_anti")
+    return AckResult(
+        maps=kept.select(*LONG_COLUMNS).unionByName(judged.map_rows),
+        rejected=judged.rejected,
+        ledger=old_claims.select(*LEDGER_COLUMNS).unionByName(judged.ledger_rows),
     )
-    claimed = F.col("_first.record_key") != F.col("record_key")
-    judged = judged.withColumn("reason", F.when(owned, "owned").when(claimed, "claimed"))
-    rejected = judged.where(F.col("reason").isNotNull()).select(
-        "entity", "user_id", "course_id", "remote_id", "reason"
-    )
-    accepted = judged.where(F.col("reason").isNull()).select(*LEDGER_COLUMNS)
-    latest = accepted.groupBy("entity", "record_key").agg(
-        F.max_by(F.struct("user_id", "course_id", "remote_id"), "at").alias("_m")
-    ).select("entity", "record_key", "_m.user_id", "_m.course_id", "_m.remote_id")
-    kept = long.join(latest.select("entity", "record_key"), ["entity", "record_key"], "left_anti")
-    # Rows of one map lie together in the written files, so reading it skips the other maps' row groups.
-    maps = kept.select(*LONG_COLUMNS).unionByName(latest.select(*LONG_COLUMNS)).sortWithinPartitions("entity")
-    new_ledger = ledger.select(*LEDGER_COLUMNS).unionByName(fresh.select(*LEDGER_COLUMNS))
-    return AckResult(maps=maps, rejected=rejected, ledger=new_ledger, accepted=accepted)
 
 
 def id_map_violations(long: DataFrame) -> DataFrame:

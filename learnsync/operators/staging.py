@@ -78,6 +78,11 @@ def changed_since(latest_listing: DataFrame, watermark: int) -> DataFrame:
     return latest_listing.where(epoch_seconds_to_ms(F.col("last_updated_timestamp")) > F.lit(watermark))
 
 
+def readable(latest_listing: DataFrame) -> DataFrame:
+    """Listed learners with a readable update time; the others are quarantined."""
+    return latest_listing.where(epoch_seconds_to_ms(F.col("last_updated_timestamp")).isNotNull())
+
+
 def contact_records(changed: DataFrame) -> DataFrame:
     """Changed learners as contact records, copied as landed; the badge is always NULL."""
     return changed.select(
@@ -204,6 +209,11 @@ def assignment_completers(timeline: DataFrame, units: DataFrame) -> DataFrame:
         .select("unit_id", "user_id")
         .distinct()
     )
+    return completers_of(answered, units)
+
+
+def completers_of(answered: DataFrame, units: DataFrame) -> DataFrame:
+    """Distinct (course_id, user_id) of distinct answered (unit_id, user_id) pairs."""
     return answered.join(units.select("course_id", "unit_id"), "unit_id").select("course_id", "user_id").distinct()
 
 

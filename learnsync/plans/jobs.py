@@ -19,6 +19,7 @@ from learnsync.operators.dedup import keep_last_per_key as _keep_last
 from learnsync.operators.entities import CONTACTS, COURSES, ENROLLMENTS, key_is_complete, record_key_of
 from learnsync.operators.templates import TEMPLATE_PROPERTY, option_records, with_template_parts
 from learnsync.plans import run as run_plan
+from learnsync.plans.kept import Kept
 from learnsync.plans.outbox import read_outbox, write_outbox
 from learnsync.plans.state import StateStore
 from learnsync.plans.staging import Staging
@@ -194,25 +195,12 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = _staging(spark, data_dir)
-    st.materialize(fresh_folder(spark, "staging"))
-    counted = [
-        ("fetched", "courses", st.tables.course_listing),
-        ("fetched", "users", st.tables.learner_listing),
-        ("staged", "contacts", st.contacts),
-        ("staged", "courses", st.courses),
-        ("staged", "enrollments", st.enrollments),
-    ]
-    frames = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(s).alias("stage"), F.lit(e).alias("entity"), "n") for s, e, df in counted]
-    quarantined = st.quarantine.groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
-    for entity in ("contacts", "courses", "enrollments"):
-        part = quarantined.where(F.col("entity") == entity).select("n")
-        frames.append(
-            part.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(
-                F.lit("quarantined").alias("stage"), F.lit(entity).alias("entity"), F.col("n").cast("bigint").alias("n")
-            )
-        )
-    return run_plan.union_all(frames)
+    """What a run fetches, stages and sets aside, counted while staging is written."""
+    st = Staging(spark, _tables(spark, data_dir), DEFAULT_RUN_MS, counting=True)
+    root = fresh_folder(spark, "staging")
+    st.write_quarantine(f"{root}/quarantine")
+    st.materialize(root)
+    return st.counts()
 
 
 # ----------------------------------------------------------------------------- templates
@@ -379,14 +367,13 @@ def harvest_single_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged_maps(spark: SparkSession, tables: SyncTables) -> DataFrame:
     """Merge the CRM's acks into the given maps, write the new version and read it back."""
-    result = idmaps.apply_acks(_given_maps(tables), crm.harvest_acks(tables.crm_responses))
     store = StateStore(spark, fresh_folder(spark, "id-maps"))
-    store.write(1, "maps", result.maps)
-    store.write(1, "ledger", result.ledger)
-    store.write(1, "rejected_acks", result.rejected)
+    kept = Kept(store)
+    kept.seed_maps(_given_maps(tables))
+    store.write(1, "rejected_acks", kept.merge_acks(1, 0, tables.crm_responses))
     store.write(1, "unusable_acks", crm.crm_quarantine(tables.crm_responses))
     store.commit(1, "acks")
-    return store.read("maps", 1)
+    return kept.maps.read(1)
 
 
 def reject_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 Order of work:
 
+0. take in what landed since the last run: parse new responses, reduce new timeline events
+   (see ``plans.kept``);
 1. stage: replace the staging tables with this run's contacts, courses and enrollments and
    write the run's quarantine; later steps read the written tables, which cuts lineage;
 2. merge the CRM's acknowledgements into the id maps and record those that cannot be used;
@@ -9,11 +11,12 @@ Order of work:
    created again; a create the CRM refused as existing becomes an update of the id it returned;
 4. write the outbox, entity by entity, with new template options among its records, and the
    batch requests that carry it;
-5. write the next state version (maps, catalog, watermark, claim ledger) and commit it.
+5. write the next state version (maps, documents, catalog, watermark, ledger of CRM ids) and commit it.
 
 The run id is derived from the state version being built, so a run that stops anywhere
 before step 5 commits is repeated under the same run id, replaces its partial outbox and
-stages the same state again: nothing is lost or sent twice.
+stages the same state again: nothing is lost or sent twice.  A run that starts while another one
+is building the same version stops before it writes anything.
 """
 
 from __future__ import annotations
@@ -28,10 +31,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from learnsync.operators import idmaps, payloads, reconcile, templates
 from learnsync.operators.changes import read_watermark
 from learnsync.operators.entities import ENTITIES
+from learnsync.plans.kept import Kept
 from learnsync.plans.outbox import read_outbox, write_outbox
 from learnsync.plans.staging import Staging
 from learnsync.plans.state import StateStore
-from learnsync.sources import crm, lms
+from learnsync.sources import crm
 from learnsync.sources.tables import SyncTables
 
 
@@ -115,6 +119,10 @@ class RunResult:
         """The batch requests that carry the run's creates, updates and associations."""
         return spark.read.parquet(f"{self.work_root}/requests/run_id={self.run_id}")
 
+    def counts(self, spark: SparkSession) -> DataFrame:
+        """Rows fetched, staged and quarantined, as counted while they were written."""
+        return spark.read.parquet(f"{self.work_root}/counts/run_id={self.run_id}")
+
 
 def run_sync(
     spark: SparkSession,
@@ -122,54 +130,68 @@ def run_sync(
     work_root: str,
     run_ms: int,
     on_step: Callable[[str], None] | None = None,
-    version: int | None = None,
-    changed_ids: DataFrame | None = None,
-    run_id: str | None = None,
 ) -> RunResult:
     """Run one sync over ``tables`` with state, staging and outbox under ``work_root``.
 
     The first run starts from the id maps, cursor and template options in ``tables``; later
-    runs start from the newest committed state version.  ``version`` pins the version to
-    build (its predecessor is read), which makes a repeated micro-batch rebuild the same
-    version.  ``run_ms`` is the run's start in epoch ms.  ``changed_ids`` names the changed
-    learners (a stream knows them); without it the watermark decides.  ``on_step`` is called with the name of each
-    finished step (``staged``, ``outbox:<entity>``, ``state-written``, ``committed``).
+    runs start from the newest committed state version and parse only responses that have landed
+    since.  ``run_ms`` is the run's start in epoch ms.  ``on_step`` is called with the name of each
+    finished step (``claimed``, ``staged``, ``outbox:<entity>``, ``state-written``, ``committed``).
+    Raises ``RunActive``, with nothing written, while another run is active.
     """
     step = on_step or (lambda name: None)
     root = work_root.rstrip("/")
     store = StateStore(spark, f"{root}/state")
-    current = store.latest_version() if version is None else (version - 1 if version > 1 else None)
-    if current is None:
-        long_maps = idmaps.long_maps(tables.contact_map, tables.course_map, tables.enrollment_map)
-        watermark = read_watermark(tables.sync_cursor)
-        catalog = lms.scan_template_catalog(tables.template_options)
-        ledger = None
-        version = 1 if version is None else version
-    else:
-        long_maps = store.read("maps", current)
-        watermark = read_watermark(store.read("watermark", current))
-        catalog = templates.as_existing(store.read("catalog", current))
-        ledger = store.read("ledger", current)
-        version = current + 1
-    run_id = run_id or f"run-{version:06d}"
-    staging = Staging(spark, tables, run_ms, watermark=watermark, catalog=catalog, changed_ids=changed_ids)
+    current = store.latest_version()
+    version = (current or 0) + 1
+    with store.claim(version) as still_held:
+        step("claimed")
+        kept = Kept(store)
+        base = kept.seed(tables) if current is None else current
+        kept.take_in(version, base, *kept.not_taken_in(base, tables))
+        staging = Staging(
+            spark,
+            tables,
+            run_ms,
+            watermark=read_watermark(store.read("watermark", base)),
+            catalog=templates.as_existing(store.read("catalog", base)),
+            documents=kept.documents(version),
+            counting=True,
+        )
+        return complete_run(kept, staging, root, version, base, f"run-{version:06d}", step, still_held)
+
+
+def complete_run(
+    kept: Kept,
+    staging: Staging,
+    root: str,
+    version: int,
+    base: int,
+    run_id: str,
+    step: Callable[[str], None] = lambda name: None,
+    still_held: Callable[[], None] = lambda: None,
+) -> RunResult:
+    """Steps 1 to 5 of a run that builds ``version`` from ``base``, whose documents are taken in.
+
+    The CRM's answers are those in the tables of ``staging``.
+    """
+    spark, store, answers = staging.spark, kept.store, staging.tables.crm_responses
 
     # 1. stage
-    staging.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/run_id={run_id}")
+    staging.write_quarantine(f"{root}/quarantine/run_id={run_id}")
     staged = staging.materialize(f"{root}/staging")
     staging.catalog_after.write.mode("overwrite").parquet(f"{root}/catalog/run_id={run_id}")
+    staging.counts().write.mode("overwrite").parquet(f"{root}/counts/run_id={run_id}")
     step("staged")
 
     # 2. merge acks into the next (not yet committed) state version
-    merged = idmaps.apply_acks(long_maps, crm.harvest_acks(tables.crm_responses), ledger)
-    store.write(version, "maps", merged.maps)
-    store.write(version, "ledger", merged.ledger)
-    merged.rejected.write.mode("overwrite").parquet(f"{root}/rejected_acks/run_id={run_id}")
-    crm.crm_quarantine(tables.crm_responses).write.mode("overwrite").parquet(f"{root}/unusable_acks/run_id={run_id}")
-    maps = _maps(store.read("maps", version))
+    rejected = kept.merge_acks(version, base, answers)
+    rejected.write.mode("overwrite").parquet(f"{root}/rejected_acks/run_id={run_id}")
+    crm.crm_quarantine(answers).write.mode("overwrite").parquet(f"{root}/unusable_acks/run_id={run_id}")
+    maps = _maps(kept.maps.read(version))
 
     # 3. and 4. plan over the merged maps and write the outbox
-    outbox = plan_records(staged, maps, crm.conflicts(tables.crm_responses))
+    outbox = plan_records(staged, maps, crm.conflicts(answers))
     options = templates.option_records(staging.additions)
     associations = association_outbox(association_records(maps))
     for entity in (*outbox, payloads.CONTACT_TO_ENROLLMENT, payloads.COURSE_TO_ENROLLMENT):
@@ -183,8 +205,9 @@ def run_sync(
 
     # 5. state
     store.write(version, "catalog", spark.read.parquet(f"{root}/catalog/run_id={run_id}"))
-    store.write(version, "watermark", watermark_frame(spark, advance_watermark(watermark, run_ms)))
+    store.write(version, "watermark", watermark_frame(spark, advance_watermark(read_watermark(store.read("watermark", base)), staging.run_ms)))
     step("state-written")
+    still_held()
     store.commit(version, run_id)
     step("committed")
     return RunResult(run_id=run_id, version=version, work_root=root)

@@ -13,13 +13,16 @@ classifying parses bodies, so only the endpoint that is asked for is classified.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from learnsync.operators import changes, staging, templates
 from learnsync.operators.dedup import keep_last_per_key
+from learnsync.operators.entities import ENTITIES
+from learnsync.plans.kept import Documents
 from learnsync.session import materialize
 from learnsync.sources import lms
 from learnsync.sources.tables import SyncTables
@@ -28,6 +31,14 @@ from learnsync.sources.tables import SyncTables
 LEARNER_COLUMNS = ("id", "ord", "login", "first_name", "last_name", "email", "status", "last_updated_timestamp")
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What new rows tell a run, in place of the watermark."""
+
+    courses: DataFrame  # course_id of newly listed courses
+    learners: DataFrame  # user_id of learners whose documents, memberships or answers are new
+
+
 class Staging:
     """The staged contacts, courses and enrollments of one run, and what they derive from."""
 
@@ -38,15 +49,36 @@ class Staging:
         run_ms: int,
         watermark: int | None = None,
         catalog: DataFrame | None = None,
-        changed_ids: DataFrame | None = None,
+        documents: Documents | None = None,
+        changes: Changes | None = None,
+        counting: bool = False,
     ):
         self.spark = spark
         self.tables = tables
         self.run_ms = run_ms
         self._watermark = watermark
         self._catalog = catalog
-        # Learners (``id``) known to have changed; without them the watermark decides.
-        self.changed_ids = changed_ids
+        # Documents that earlier runs parsed; without them all responses are parsed.
+        self.documents = documents
+        # With changes, the learner listing holds only the newly listed learners, and all of them count.
+        self.changes = changes
+        # Whether rows are counted while they are written (see ``counts``).
+        self.counting = counting
+        self._observed: dict[tuple[str, str], tuple[Observation, str]] = {}
+
+    def _counted(self, frame: DataFrame, stage: str, **counts) -> DataFrame:
+        """Have rows counted while ``frame`` is computed: a condition for each entity's count."""
+        if not self.counting:
+            return frame
+        observation = Observation(f"{stage}-{'-'.join(counts)}")
+        for entity in counts:
+            self._observed[stage, entity] = (observation, entity)
+        return frame.observe(observation, *(F.count(F.when(condition, 1)).alias(entity) for entity, condition in counts.items()))
+
+    def counts(self) -> DataFrame:
+        """``stage``, ``entity`` and ``n`` of what was fetched, staged and quarantined, once all is written."""
+        rows = [(stage, entity, observation.get[name]) for (stage, entity), (observation, name) in self._observed.items()]
+        return self.spark.createDataFrame(rows, "stage string, entity string, n long").coalesce(1)
 
     @cached_property
     def watermark(self) -> int:
@@ -58,7 +90,7 @@ class Staging:
     @cached_property
     def latest_listing(self) -> DataFrame:
         # Only the columns a run uses take part in the dedup, so the scan reads no others.
-        listing = self.tables.learner_listing.select(*LEARNER_COLUMNS)
+        listing = self._counted(self.tables.learner_listing.select(*LEARNER_COLUMNS), "fetched", users=F.lit(True))
         return keep_last_per_key(listing, ["id"], "ord")
 
     @cached_property
@@ -67,26 +99,33 @@ class Staging:
 
     @cached_property
     def changed(self) -> DataFrame:
-        if self.changed_ids is not None:
-            ids = self.changed_ids.withColumnRenamed("id", "user_id")
-            return self.users.join(ids, "user_id", "left_semi").select("user_id", "updated_ms")
+        if self.changes is not None:
+            return self.users.where("updated_ms IS NOT NULL").select("user_id", "updated_ms")
         return changes.changed_users(self.users, self.watermark)
 
     @cached_property
     def contacts(self) -> DataFrame:
-        if self.changed_ids is not None:
-            return staging.contact_records(self.latest_listing.join(self.changed_ids, "id", "left_semi"))
+        if self.changes is not None:
+            return staging.contact_records(staging.readable(self.latest_listing))
         return staging.contact_records(staging.changed_since(self.latest_listing, self.watermark))
 
     # -- courses -------------------------------------------------------------------------
     @cached_property
     def latest_courses(self) -> DataFrame:
-        return materialize(lms.scan_courses(keep_last_per_key(self.tables.course_listing, ["id"], "ord")), "courses")
+        listing = self._counted(self.tables.course_listing, "fetched", courses=F.lit(True))
+        return materialize(lms.scan_courses(keep_last_per_key(listing, ["id"], "ord")), "courses")
 
     @cached_property
-    def selected(self) -> DataFrame:
+    def flagged(self) -> DataFrame:
+        """The courses that enrollments may belong to, with flags that tell why they are sent."""
+        if self.changes is not None:
+            return changes.flag_landed_courses(self.latest_courses, self.changes.courses)
         return changes.syncable_courses(self.latest_courses, self.watermark)
 
+    @cached_property
+    def selected(self) -> DataFrame:
+        return self.flagged.where(changes.SELECTED)
+
     @cached_property
     def catalog(self) -> DataFrame:
         if self._catalog is not None:
@@ -109,11 +148,11 @@ class Staging:
 
     @cached_property
     def converted_courses(self) -> DataFrame:
-        return materialize(staging.convert_course_fields(self.selected), "converted-courses")
+        return materialize(staging.convert_course_fields(self.flagged), "converted-courses")
 
     @cached_property
     def courses(self) -> DataFrame:
-        return staging.project_courses(self.converted_courses, self.resolved, self.run_ms)
+        return staging.project_courses(self.converted_courses.where(changes.SELECTED), self.resolved, self.run_ms)
 
     # -- course documents and timeline ---------------------------------------------------
     def _classified(self, endpoint: str) -> DataFrame:
@@ -122,6 +161,8 @@ class Staging:
 
     @cached_property
     def pages(self) -> DataFrame:
+        if self.documents is not None:
+            return self.documents.pages
         return lms.course_pages(self.tables.lms_responses, self._classified(lms.COURSE_ENDPOINT))
 
     @cached_property
@@ -134,12 +175,20 @@ class Staging:
 
     @cached_property
     def completers(self) -> DataFrame:
+        if self.documents is not None:
+            answers = self.documents.answers
+            if self.changes is not None:
+                answers = answers.join(self.affected, "user_id", "left_semi")
+            return staging.completers_of(answers.select("unit_id", "user_id"), self.units)
         return staging.assignment_completers(self.tables.unit_timeline, self.units)
 
     # -- enrollments ---------------------------------------------------------------------
     @cached_property
     def affected(self) -> DataFrame:
-        return changes.affected_users(self.changed, self.rosters, self.courses)
+        if self.changes is None:
+            return changes.affected_users(self.changed, self.rosters, self.courses)
+        landed = self.courses.join(self.changes.courses, "course_id", "left_semi")
+        return materialize(changes.affected_users(self.changes.learners, self.rosters, landed), "affected-learners")
 
     @cached_property
     def learner_classes(self) -> DataFrame:
@@ -147,11 +196,19 @@ class Staging:
 
     @cached_property
     def user_docs(self) -> DataFrame:
+        if self.documents is not None:
+            return self.documents.learners.join(self.affected, "user_id", "left_semi")
         return lms.user_documents(self.tables.lms_responses, self.affected, self.learner_classes)
 
     @cached_property
     def scoped(self) -> DataFrame:
-        return staging.scope_enrollments(self.user_docs, self.courses)
+        if self.changes is None:
+            return staging.scope_enrollments(self.user_docs, self.courses)
+        known = staging.scope_enrollments(self.user_docs, self.converted_courses.where(F.size("reasons") == 0))
+        courses = self.changes.courses.distinct().withColumn("_course", F.lit(True))
+        learners = self.changes.learners.distinct().withColumn("_learner", F.lit(True))
+        marked = known.join(courses, "course_id", "left").join(learners, "user_id", "left")
+        return marked.where("_course OR _learner").drop("_course", "_learner")
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -182,7 +239,11 @@ class Staging:
         """
         out = {}
         for name, frame in self.staged().items():
-            frame.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
+            self._counted(frame, "staged", **{name: F.lit(True)}).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
             out[name] = self.spark.read.parquet(f"{root.rstrip('/')}/{name}")
         self.contacts, self.courses, self.enrollments = out["contacts"], out["courses"], out["enrollments"]
         return out
+
+    def write_quarantine(self, path: str) -> None:
+        counts = {spec.name: F.col("entity") == spec.name for spec in ENTITIES}
+        self._counted(self.quarantine, "quarantined", **counts).write.mode("overwrite").parquet(path)

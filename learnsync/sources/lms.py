@@ -78,7 +78,7 @@ def course_pages(responses: DataFrame, classified: DataFrame | None = None) -> D
     winners = latest_ok_responses(classified, COURSE_ENDPOINT, ["course_id", "page"]).select("response_id")
     bodies = responses.where(F.col("endpoint") == COURSE_ENDPOINT)
     return bodies.join(winners, "response_id", "left_semi").select(
-        "course_id", "page", "response_id", F.from_json("body", COURSE_DOCUMENT).alias("doc")
+        "course_id", "page", "fetched_at", "response_id", F.from_json("body", COURSE_DOCUMENT).alias("doc")
     )
 
 
@@ -160,7 +160,7 @@ def user_documents(responses: DataFrame, users: DataFrame | None = None, classif
         winners = winners.join(users.select("user_id"), "user_id", "left_semi")
     bodies = responses.where(F.col("endpoint") == USER_ENDPOINT)
     return bodies.join(winners.select("response_id"), "response_id", "left_semi").select(
-        "user_id", "response_id", F.from_json("body", USER_DOCUMENT).alias("doc")
+        "user_id", "fetched_at", "response_id", F.from_json("body", USER_DOCUMENT).alias("doc")
     )
 
 

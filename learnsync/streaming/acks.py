@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from learnsync.operators import idmaps
+from learnsync.plans.kept import Kept
 from learnsync.plans.state import StateStore
-from learnsync.sources.crm import harvest_acks
 from learnsync.streaming.common import landed_path, landed_schema, run_available
 
 
@@ -22,17 +22,17 @@ def stream_ack_merge(
     """Consume landed CRM responses; return the final id maps in long form.
 
     Micro-batch ``b`` reads state version ``b`` (version 0 holds the given maps and their
-    claim ledger), applies its acks and commits version ``b + 1``; a replayed micro-batch
-    rebuilds the same version from the same predecessor.  Since the ledger remembers every
-    claim, the final maps equal applying all acks at once, for any split into micro-batches.
+    ledger of CRM ids), applies its acks and commits version ``b + 1``; a replayed micro-batch
+    rebuilds the same version from the same predecessor.  Only the buckets that its acks fall into are
+    rewritten.  Since the ledger remembers the owner of every CRM id, the final maps equal applying all
+    acks at once, for any split into micro-batches.
     Responses are expected to land in ``received_at`` order.
     """
     root = work_root.rstrip("/")
     store = StateStore(spark, f"{root}/state")
+    kept = Kept(store)
     if store.latest_version() is None:
-        given = idmaps.long_maps(contact_map, course_map, enrollment_map)
-        store.write(0, "maps", given)
-        store.write(0, "ledger", idmaps.seed_ledger(given))
+        kept.seed_maps(idmaps.long_maps(contact_map, course_map, enrollment_map))
         store.commit(0, "given")
     reader = spark.readStream.schema(landed_schema(spark, source))
     if max_files_per_trigger:
@@ -40,11 +40,7 @@ def stream_ack_merge(
     responses = reader.parquet(landed_path(source))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        maps = store.read("maps", batch_id)
-        ledger = store.read("ledger", batch_id)
-        result = idmaps.apply_acks(maps, harvest_acks(batch), ledger)
-        store.write(batch_id + 1, "maps", result.maps)
-        store.write(batch_id + 1, "ledger", result.ledger)
+        kept.merge_acks(batch_id + 1, batch_id, batch)
         store.commit(batch_id + 1, f"batch-{batch_id}")
 
     query = (
@@ -54,4 +50,4 @@ def stream_ack_merge(
         .start()
     )
     run_available(query)
-    return store.read("maps").select("entity", "user_id", "course_id", "remote_id")
+    return kept.maps.read(store.latest_version()).select("entity", "user_id", "course_id", "remote_id")
