@@ -73,7 +73,7 @@ def distinct_acks(acks: DataFrame) -> DataFrame:
 class JudgedAcks:
     map_rows: DataFrame  # rows that take the place of their keys' map rows, long form
     rejected: DataFrame  # entity, user_id, course_id, remote_id, reason
-    ledger_rows: DataFrame  # ledger rows of the ids that the acks name
+    ledger_rows: DataFrame  # new and changed rows of the ledger
 
 
 def judge_acks(incoming: DataFrame, ledger: DataFrame) -> JudgedAcks:
@@ -88,6 +88,7 @@ def judge_acks(incoming: DataFrame, ledger: DataFrame) -> JudgedAcks:
     judged = (
         incoming.join(first, id_key)
         .join(known, id_key, "left")
+        .withColumn("_known", F.col("owner").isNotNull())
         .withColumn("owner", F.coalesce("owner", "_first"))
         .withColumn("holders", F.coalesce("holders", F.lit(0)))
         .withColumn("acked", F.coalesce("acked", F.lit(False)))
@@ -103,7 +104,8 @@ def judge_acks(incoming: DataFrame, ledger: DataFrame) -> JudgedAcks:
         F.first("owner").alias("owner"),
         F.first("holders").alias("holders"),
         F.max(F.col("acked") | F.col("reason").isNull()).alias("acked"),
-    )
+        F.first(F.col("_known") & F.col("acked")).alias("_same"),
+    ).where("NOT _same")
     return JudgedAcks(
         map_rows=latest.select("entity", "record_key", "_m.user_id", "_m.course_id", "_m.remote_id"),
         rejected=rejected,

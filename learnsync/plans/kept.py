@@ -72,7 +72,7 @@ class Kept:
         given = idmaps.long_maps(tables.contact_map, tables.course_map, tables.enrollment_map)
         self.seed_maps(given)
         for table in (self.pages, self.learners, self.answers, self.responses):
-            table.merge(0, None, self.store.spark.createDataFrame([], table.schema))
+            table.start(0)
         self.store.write(0, "catalog", lms.scan_template_catalog(tables.template_options))
         cursor = read_watermark(tables.sync_cursor)
         self.store.write(0, "watermark", self.store.spark.createDataFrame([(cursor,)], "last_modified_time long"))
@@ -80,14 +80,14 @@ class Kept:
 
     def seed_maps(self, given: DataFrame) -> None:
         self.maps.merge(0, None, given)
-        self.ledger.merge(0, None, idmaps.seed_ledger(given))
+        self.ledger.merge(0, None, materialize(idmaps.seed_ledger(given), "ledger"))
 
     def merge_acks(self, version: int, base: int, responses: DataFrame) -> DataFrame:
         """Take the acks of CRM responses into the maps; returns the refused ones."""
         incoming = materialize(idmaps.distinct_acks(crm.harvest_acks(responses)), "acks")
         judged = idmaps.judge_acks(incoming, self.ledger.read_near(base, incoming))
-        self.maps.merge(version, base, judged.map_rows)
-        self.ledger.merge(version, base, judged.ledger_rows)
+        self.maps.merge(version, base, materialize(judged.map_rows, "acknowledged"))
+        self.ledger.merge(version, base, materialize(judged.ledger_rows, "ledger"))
         return judged.rejected
 
     def not_taken_in(self, base: int, tables: SyncTables) -> tuple[DataFrame, DataFrame]:

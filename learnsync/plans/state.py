@@ -28,8 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from learnsync.session import materialize
-
 COMMITS_SCHEMA = StructType(
     [
         StructField("version", LongType()),
@@ -196,9 +194,10 @@ class KeyedTable:
     def merge(self, version: int, base: int | None, rows: DataFrame) -> int:
         """Write the table of ``version``: that of ``base`` with ``rows`` merged in.
 
-        Returns how many buckets were written; all others stay where they are.
+        Returns how many buckets were written; all others stay where they are.  ``rows`` are read
+        twice, so they should come from files.
         """
-        rows = materialize(rows.select(*self.schema.names), f"{self.name}-rows")
+        rows = rows.select(*self.schema.names)
         places, touched = self._places(base), self._touched(rows)
         if touched:
             old = self._read({bucket: at for bucket, at in places.items() if bucket in touched})
@@ -210,6 +209,13 @@ class KeyedTable:
                 .partitionBy("bucket")
                 .parquet(f"{self.store.root}/{self.name}/v={version:06d}")
             )
-        index = [(bucket, at) for bucket, at in ({**places, **dict.fromkeys(touched, version)}).items()]
-        self.store.write(version, self.name, self.store.spark.createDataFrame(index, "bucket int, version long").coalesce(1))
+        self._list(version, {**places, **dict.fromkeys(touched, version)})
         return len(touched)
+
+    def start(self, version: int) -> None:
+        """Write ``version`` of the table without rows."""
+        self._list(version, {})
+
+    def _list(self, version: int, places: dict[int, int]) -> None:
+        index = self.store.spark.createDataFrame(list(places.items()), "bucket int, version long")
+        self.store.write(version, self.name, index.coalesce(1))

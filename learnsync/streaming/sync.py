@@ -31,15 +31,15 @@ def _newest_listed(old: DataFrame, new: DataFrame) -> DataFrame:
     return keep_last_per_key(old.unionByName(new), ["id"], "ord")
 
 
-def _changes(intake: Intake, listed_learners: DataFrame, listed_courses: DataFrame) -> Changes:
+def _changes(intake: Intake, answers: DataFrame, listed_learners: DataFrame, listed_courses: DataFrame) -> Changes:
     """Whom the new rows of a micro-batch concern.
 
-    These are listed learners, learners with a new document, members on new roster pages, learners with
-    new answers, and those who once answered a unit that a new page lists.
+    These are listed learners, learners with a new document or new answers, members on new roster pages,
+    and those who once answered a unit that a new page lists.
     """
-    kept_answers = intake.answers.select("user_id")
+    answerers = answers.join(lms.assignment_units(intake.pages), "unit_id", "left_semi")
     learners = listed_learners.select(F.col("id").alias("user_id"))
-    for frame in (intake.learners, lms.course_rosters(intake.pages), kept_answers):
+    for frame in (intake.learners, lms.course_rosters(intake.pages), intake.answers, answerers):
         learners = learners.union(frame.select("user_id"))
     return Changes(listed_courses.select(F.col("id").alias("course_id")), learners.where("user_id IS NOT NULL").distinct())
 
@@ -89,7 +89,7 @@ def stream_sync(
         if not batch_id:
             kept.seed(load_tables(spark, data_dir))
             for table in (learners, courses):
-                table.merge(0, None, spark.createDataFrame([], table.schema))
+                table.start(0)
         new = {name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in ARRIVALS}
         learners.merge(version, base, new["learner_listing"])
         courses.merge(version, base, new["course_listing"])
@@ -101,14 +101,16 @@ def stream_sync(
             crm_responses=new["crm_responses"],
         )
         newest = batch.agg(F.max(F.unix_millis("_at")).alias("ms")).first()["ms"]
+        documents = kept.documents(version)
         staging = Staging(
             spark,
             tables,
             newest or 0,
             watermark=read_watermark(store.read("watermark", base)),
             catalog=templates.as_existing(store.read("catalog", base)),
-            documents=kept.documents(version),
-            changes=_changes(intake, listed, new["course_listing"]),
+            documents=documents,
+            counting=True,
+            changes=_changes(intake, documents.answers, listed, new["course_listing"]),
         )
         complete_run(kept, staging, root, version, base, f"batch-{batch_id}")
 
