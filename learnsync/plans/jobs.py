@@ -365,7 +365,7 @@ def harvest_single_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm.harvest_single_ids(_tables(spark, data_dir).crm_responses)
 
 
-def _merged_maps(spark: SparkSession, tables: SyncTables) -> DataFrame:
+def merged_maps(spark: SparkSession, tables: SyncTables) -> DataFrame:
     """Merge the CRM's acks into the given maps, write the new version and read it back."""
     store = StateStore(spark, fresh_folder(spark, "id-maps"))
     kept = Kept(store)
@@ -382,11 +382,11 @@ def reject_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_crm_acks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _merged_maps(spark, _tables(spark, data_dir)).select("entity", "user_id", "course_id", "remote_id")
+    return merged_maps(spark, _tables(spark, data_dir)).select("entity", "user_id", "course_id", "remote_id")
 
 
 def merge_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _map_frames(_merged_maps(spark, _tables(spark, data_dir)))["contacts"]
+    return _map_frames(merged_maps(spark, _tables(spark, data_dir)))["contacts"]
 
 
 def id_map_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,7 +397,7 @@ def id_map_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every association over the merged maps, as written to the outbox."""
-    merged = _merged_maps(spark, _tables(spark, data_dir))
+    merged = merged_maps(spark, _tables(spark, data_dir))
     records = run_plan.association_outbox(run_plan.association_records(_map_frames(merged)))
     sent = _sent(spark, records, [payloads.CONTACT_TO_ENROLLMENT, payloads.COURSE_TO_ENROLLMENT])
     return sent.select(
@@ -413,7 +413,7 @@ def create_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     st, records = _planned(spark, data_dir)
     answers, key = st.tables.crm_responses, ["entity", "record_key"]
     source_key = record_key_of(F.col("entity"), F.col("user_id"), F.col("course_id")).alias("record_key")
-    merged = _merged_maps(spark, st.tables).where("remote_id IS NOT NULL")
+    merged = merged_maps(spark, st.tables).where("remote_id IS NOT NULL")
     created = merged.groupBy(*key).agg(F.max("remote_id").alias("_created"))
     acks = idmaps.apply_acks(_given_maps(st.tables), crm.harvest_acks(answers))
     collided = acks.rejected.select("entity", source_key, F.lit(True).alias("_collided")).distinct()
@@ -486,7 +486,7 @@ def unsynced_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_contact_creates(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _staging(spark, data_dir)
-    merged = _merged_maps(spark, st.tables)
+    merged = merged_maps(spark, st.tables)
     pending = reconcile.plan_creates(st.contacts, _map_frames(merged)["contacts"], CONTACTS).select("user_id")
     refused = (
         crm.validation_errors(st.tables.crm_responses)

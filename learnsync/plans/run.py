@@ -49,7 +49,7 @@ def watermark_frame(spark: SparkSession, value: int) -> DataFrame:
     return spark.createDataFrame([(value,)], schema)
 
 
-def _maps(long: DataFrame) -> dict[str, DataFrame]:
+def map_frames(long: DataFrame) -> dict[str, DataFrame]:
     contact_map, course_map, enrollment_map = idmaps.split_maps(long)
     return {"contacts": contact_map, "courses": course_map, "enrollments": enrollment_map}
 
@@ -188,7 +188,7 @@ def complete_run(
     rejected = kept.merge_acks(version, base, answers)
     rejected.write.mode("overwrite").parquet(f"{root}/rejected_acks/run_id={run_id}")
     crm.crm_quarantine(answers).write.mode("overwrite").parquet(f"{root}/unusable_acks/run_id={run_id}")
-    maps = _maps(kept.maps.read(version))
+    maps = map_frames(kept.maps.read(version))
 
     # 3. and 4. plan over the merged maps and write the outbox
     outbox = plan_records(staged, maps, crm.conflicts(answers))

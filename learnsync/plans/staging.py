@@ -159,11 +159,15 @@ class Staging:
         asked = self.tables.lms_responses.where(F.col("endpoint") == endpoint)
         return materialize(lms.classify_responses(asked), "response-classes")
 
+    @cached_property
+    def course_classes(self) -> DataFrame:
+        return self._classified(lms.COURSE_ENDPOINT)
+
     @cached_property
     def pages(self) -> DataFrame:
         if self.documents is not None:
             return self.documents.pages
-        return lms.course_pages(self.tables.lms_responses, self._classified(lms.COURSE_ENDPOINT))
+        return lms.course_pages(self.tables.lms_responses, self.course_classes)
 
     @cached_property
     def units(self) -> DataFrame:
