@@ -3,7 +3,8 @@
 Natural prose of a language is cut into tokens at a steady rate.  Texts far outside what is usual
 for their language in characters per token, share of byte-fallback tokens or entropy of tokens are
 junk, encoded data or another language.  The bands come from the corpus itself: per language, the
-middle of the measure and its spread between the quartiles, widened by a tolerance.
+middle of the measure and its spread between the quartiles, widened by a tolerance.  The fewer
+documents a language has, the more of the spread of all documents is added to its own.
 """
 
 from __future__ import annotations
@@ -26,14 +27,16 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 # Accepted distance below and above the middle of a measure, in spreads, and the least spread.
 BANDS = {
-    "chars_per_token": (2.5, 8.0, 0.02),
-    "byte_share": (8.0, 8.0, 0.02),
-    "token_entropy": (2.5, 8.0, 0.2),
+    "chars_per_token": (1.25, 2.0, 0.02),
+    "byte_share": (8.0, 2.0, 0.02),
+    "token_entropy": (1.25, 2.0, 0.2),
 }
 # A text of this many tokens may lie sqrt(2) times as far off as a very long one.
 STEADY_TOKENS = 600
-# Languages with fewer documents than this have no bands of their own and are not judged.
-LEAST_DOCUMENTS = 30
+# A language with so many documents takes half of the spread of all documents in addition to its own.
+HALFWAY_DOCUMENTS = 30
+# Bands are broadcast up to so many languages.
+FEW_LANGUAGES = 10_000
 CACHED_WORDS = 300_000
 
 
@@ -136,20 +139,27 @@ def judge_quality(
     ``base_failed`` marks texts of fewer than ``least_words`` words or with more than
     ``most_repeated`` of them in repeated runs.  ``kept`` is false for those and for texts outside
     the bands of their language, which come from all documents that pass the base rules.
-    Documents without a language are judged among themselves.
+    Documents without a language are judged among themselves.  Languages of any size are judged.
     """
     keep = [c for c in keep if c not in COLUMNS and c not in ("base_failed", "kept")]
     measured = measure_documents(docs.withColumn("_language", never_null(F.col(language))), model_file, [*keep, "_language"], text)
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     measured = materialize(measured.withColumn("base_failed", failed), "text-measures")
     quartiles = [F.percentile_approx(name, F.array(*map(F.lit, (0.25, 0.5, 0.75))), 1000).alias(f"_{name}") for name in MEASURES]
-    bands = measured.where("NOT base_failed").groupBy("_language").agg(F.count("*").alias("_documents"), *quartiles)
+    usable = measured.where("NOT base_failed")
+    overall = usable.agg(*quartiles).first()
+    bands = materialize(usable.groupBy("_language").agg(F.count("*").alias("_documents"), *quartiles), "quality-bands")
+    if bands.count() <= FEW_LANGUAGES:  # a frequent language then stays spread over all tasks
+        bands = F.broadcast(bands)
+    unsure = HALFWAY_DOCUMENTS / (F.col("_documents") + HALFWAY_DOCUMENTS)
     tokens = F.col("word_chars") / F.col("chars_per_token")
     room = F.sqrt(1 + STEADY_TOKENS / tokens)
     usual = F.lit(True)
     for name, (below, above, least) in BANDS.items():
         low, middle, high = (F.col(f"_{name}")[n] for n in range(3))
-        off = (F.col(name) - middle) / (F.greatest(high - low, F.lit(least)) * room)
+        all_low, all_middle, all_high = overall[f"_{name}"] or (0.0, 0.0, 0.0)
+        elsewhere = F.greatest(F.lit(all_high - all_low), F.abs(middle - all_middle))
+        off = (F.col(name) - middle) / ((F.greatest(high - low, F.lit(least)) + unsure * elsewhere) * room)
         usual = usual & off.between(-below, above)
-    kept = ~F.col("base_failed") & (F.coalesce(F.col("_documents") < LEAST_DOCUMENTS, F.lit(True)) | usual)
+    kept = ~F.col("base_failed") & usual
     return measured.join(bands, "_language", "left").select(*keep, *COLUMNS, "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"))

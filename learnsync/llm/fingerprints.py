@@ -13,6 +13,7 @@ pieces that two documents have in common.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from decimal import Decimal
 from hashlib import blake2b, sha256
 
 import numpy as np
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from learnsync.llm.frames import in_small_batches
 
 PIECE_WORDS = 20
+# Where documents without an id stand; large ids are compared as they are, since doubles would merge them.
+BEFORE_ALL = Decimal(-(10**19))
 DENSE_LANES = 32
 SIGN_LANES = 64
 
@@ -92,14 +95,16 @@ def _with_successors(docs: DataFrame, tasks: int) -> DataFrame:
     document is at hand in its own range.  The last range is followed by the first document.
     """
     keyed = docs.select(
-        F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))).alias("at"),
+        F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(BEFORE_ALL)).alias("at"),
+        F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))).alias("spot"),
         F.coalesce("text", F.lit("")).alias("text"),
         "doc_id",
     ).withColumn("tie", F.xxhash64("text"))
     shares = [n / tasks for n in range(1, tasks)]
     bounds = sorted(set(docs.select(F.col("doc_id").cast("double")).approxQuantile("doc_id", shares, 0.2 / tasks))) if shares else []
     splits = [float("-inf"), *bounds, float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol="at", outputCol="range").transform(keyed) if bounds else keyed.withColumn("range", F.lit(0.0))
+    ranged = Bucketizer(splits=splits, inputCol="spot", outputCol="range").transform(keyed) if bounds else keyed.withColumn("range", F.lit(0.0))
+    ranged = ranged.drop("spot")
     firsts = sorted((row["range"], row["at"]) for row in ranged.groupBy("range").agg(F.min("at").alias("at")).collect())
     if not firsts:
         return ranged.withColumn("extra", F.lit(False))
@@ -137,9 +142,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                 if last is not None and last[0] == part:
                     rows.append(row_of(*last[1:], text, vector))
                 last = None if extra else (part, doc_id, text, vector)
-            yield pd.DataFrame(rows, columns=[name for name, _ in columns]).astype({"doc_id": batch["doc_id"].dtype})
+            yield pd.DataFrame(rows, columns=[name for name, _ in columns])
 
-    def row_of(doc_id: int, text: str, vector: np.ndarray, after: str, after_vector: np.ndarray) -> tuple:
+    def row_of(doc_id: str | None, text: str, vector: np.ndarray, after: str, after_vector: np.ndarray) -> tuple:
         half = len(text) // 2
         edited = text[: len(text) - half] + after[:half]
         edited_vector = multiset_hash(pieces(edited))
@@ -154,7 +159,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         )
 
     columns = [
-        ("doc_id", docs.schema["doc_id"].dataType.simpleString()),
+        ("doc_id", "string"),  # as text, since pandas turns whole numbers beside NULL into doubles
         ("n_chars", "long"),
         ("edited_sha256", "string"),
         ("fingerprint", "string"),
@@ -162,5 +167,6 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         ("near_edited", "double"),
         ("near_next", "double"),
     ]
-    rows = _with_successors(docs, tasks).select("range", "extra", "doc_id", "text")
-    return in_small_batches(rows).mapInPandas(compared, ", ".join(f"{name} {kind}" for name, kind in columns))
+    rows = _with_successors(docs, tasks).select("range", "extra", F.col("doc_id").cast("string"), "text")
+    done = in_small_batches(rows).mapInPandas(compared, ", ".join(f"{name} {kind}" for name, kind in columns))
+    return done.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

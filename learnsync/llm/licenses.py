@@ -205,7 +205,7 @@ def notices(words: Column, licenses: Sequence[License], postings: Mapping[str, l
         return let(F.slice(words, start + 1, template["length"] + 2 * SLACK), verdict)
 
     hits = F.array_sort(F.array_distinct(F.flatten(F.array_compact(F.transform(words, hits_of)))))
-    return F.array_compact(F.transform(let(hits, in_place), judged))
+    return F.array_distinct(F.array_compact(F.transform(let(hits, in_place), judged)))
 
 
 def find_licenses(

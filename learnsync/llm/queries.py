@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates depend on: the session's ``spark.learnsync.surrogateKey``."""
-    return spark.conf.get("spark.learnsync.surrogateKey", "unset")
+    """The secret that surrogates depend on: ``spark.learnsync.surrogateKey``, or a new one for each call."""
+    return spark.conf.get("spark.learnsync.surrogateKey", None) or secrets.token_hex(16)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -8,19 +8,20 @@ go on to share a family name.  A surrogate is derived from
 a secret key and the entity alone, so one entity reads the same in every document (also when a
 number is spaced differently), while nobody without the key can link the two.  Names keep gender
 and script, numbers keep their separators, card numbers keep the validity of their check digit.
-Surrogates of different entities are compared over the whole corpus, and colliding ones are drawn
-again, so distinct entities stay distinct.
+The digits of a number go through a keyed permutation of all numbers of that length, so different
+numbers have different surrogates however many of them there are.  Other surrogates are compared over
+the whole corpus, and colliding ones are drawn again from a larger choice.  A surrogate may by chance be
+the value of someone else.
 
 All work is done by built-in SQL functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnsync.llm.frames import let
 from learnsync.session import materialize
 
 # Forms of address and the gender they tell.
@@ -29,7 +30,7 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Госпожа|
 
 # Ends of numbers and entities that start with a digit.
 END = r"(?![\p{L}\p{N}])"
-EMAIL = r"[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)"
 SSN = r"\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])"
 # A card number in one run or in the groups printed on cards; some issuers add a fifth group.
@@ -80,11 +81,6 @@ SYLLABLES = {
 LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once and use it in ``body`` any number of times."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _draw(digest: Column, at: Column | int, most: int) -> Column:
     """The ``at``-th number below ``most`` (up to 65,536) that a hexadecimal digest gives."""
     start = F.pmod(F.lit(at) * 3, F.lit(124)) + 1
@@ -138,14 +134,55 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d) % 10
 
 
-def _card(entity: Column, digest: Column) -> Column:
-    """Digits with the same first digit and, if the original has one, a right check digit."""
-    old = F.transform(F.split(F.regexp_replace(entity, r"\D", ""), ""), lambda c: c.cast("int"))
-    drawn = F.transform(old, lambda d, i: F.when(i == 0, d).otherwise(_draw(digest, i, 10).cast("int")))
-    body = F.slice(drawn, 1, F.size(old) - 1)
-    check = F.pmod(-_luhn(F.concat(body, F.array(F.lit(0)))), F.lit(10))
-    wrong = F.pmod(check + 1 + _draw(digest, 39, 9).cast("int"), F.lit(10))
-    return F.array_join(F.concat(body, F.array(F.when(_luhn(old) == 0, check).otherwise(wrong)).cast("array<int>")), "")
+def _permuted(left: Column, right: Column, left_size: Column, right_size: Column, seed: Column) -> Column:
+    """A keyed permutation of all pairs of numbers below the given sizes (a Feistel network)."""
+
+    def turn(pair: Column, number: Column) -> Column:
+        drawn = F.conv(F.substring(F.sha2(F.concat_ws("|", seed, number.cast("string"), pair["right"].cast("string")), 256), 1, 12), 16, 10)
+        mixed = F.pmod(pair["left"] + drawn.cast("long"), pair["left_size"])
+        return F.struct(pair["right"].alias("left"), mixed.alias("right"), pair["right_size"].alias("left_size"), pair["left_size"].alias("right_size"))
+
+    start = F.struct(left.alias("left"), right.alias("right"), left_size.alias("left_size"), right_size.alias("right_size"))
+    return F.aggregate(F.array(*map(F.lit, range(4))), start, turn)
+
+
+def _digits(digits: Column, seed: Column) -> Column:
+    """As many other digits; different ones for different digits under one seed."""
+    half = F.floor(F.length(digits) / 2).cast("int")
+    rest = F.length(digits) - half
+    ten_to = lambda power: F.rpad(F.lit("1"), power + 1, F.lit("0")).cast("long")
+    left, right = F.substring(digits, F.lit(1), half).cast("long"), F.substring(digits, half + 1, rest).cast("long")
+    padded = lambda number, size: F.lpad(number.cast("string"), size, F.lit("0"))
+    seed = F.concat_ws("|", seed, F.length(digits).cast("string"))
+    return let(
+        _permuted(left, right, ten_to(half), ten_to(rest), seed),
+        lambda pair: F.concat(padded(pair["left"], half), padded(pair["right"], rest)),
+    )
+
+
+def _ip(entity: Column, seed: Column) -> Column:
+    parts = F.transform(F.split(entity, r"\."), lambda part: part.cast("long"))
+    size = F.lit(65536).cast("long")
+    pair = _permuted(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], size, size, seed)
+    bytes_of = lambda number: [F.shiftright(number, 8).cast("string"), F.pmod(number, F.lit(256)).cast("string")]
+    return let(pair, lambda p: F.concat_ws(".", *bytes_of(p["left"]), *bytes_of(p["right"])))
+
+
+def _check_digit(body: Column) -> Column:
+    numbers = F.transform(F.split(F.concat(body, F.lit("0")), ""), lambda c: c.cast("int"))
+    return F.pmod(-_luhn(numbers), F.lit(10))
+
+
+def _card(entity: Column, seed: Column) -> Column:
+    """Digits with the same first digit, whose check digit is as right or as far off as the original's."""
+
+    def changed(digits: Column) -> Column:
+        count = F.length(digits)
+        body, last = F.substring(digits, F.lit(1), count - 1), F.substring(digits, -1, 1).cast("int")
+        drawn = F.concat(F.substring(digits, 1, 1), _digits(F.substring(digits, F.lit(2), count - 2), seed))
+        return let(drawn, lambda new: F.concat(new, F.pmod(_check_digit(new) + last - _check_digit(body), F.lit(10)).cast("string")))
+
+    return let(F.regexp_replace(entity, r"\D", ""), changed)
 
 
 def _letter(char: Column, digest: Column, at: Column) -> Column:
@@ -189,15 +226,16 @@ def _refill(layout: Column, digits: Column) -> Column:
 
 
 def _name(entity: Column, kind: Column, digest: Column, attempt: Column) -> Column:
-    """A name of the same script; given names keep the gender, and further attempts double them."""
+    """A name of the same script; given names keep the gender, and further attempts make names longer."""
 
     def syllables(script: str, count: int) -> Column:
         return F.initcap(F.concat(*(_pick(SYLLABLES[script], digest, at) for at in range(2, 2 + count))))
 
     def named(script: str) -> Column:
         given = F.when(kind == "female", _pick(NAMES[script, "female"], digest, 0)).otherwise(_pick(NAMES[script, "male"], digest, 0))
-        given = F.when(attempt > 0, F.concat(given, F.lit("-"), syllables(script, 4))).otherwise(given)
-        return F.when(kind == "family", syllables(script, 5)).otherwise(given)
+        given = F.when(attempt > 0, F.concat(given, F.lit("-"), syllables(script, 6))).otherwise(given)
+        family = F.when(attempt > 0, syllables(script, 9)).otherwise(syllables(script, 5))
+        return F.when(kind == "family", family).otherwise(given)
 
     return F.when(entity.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
 
@@ -220,22 +258,25 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column
                 ),
             )
             .when(kind == "secret", F.concat(kept, F.when(value.rlike(r"\A[0-9a-f]+\z"), hexadecimal).otherwise(_scrambled(value, digest))))
-            .when(kind == "card", _refill(entity, _card(entity, digest)))
-            .when(kind == "ip", F.concat_ws(".", *((_draw(digest, at, 223) + 1).cast("string") for at in range(4))))
+            .when(kind == "card", _refill(entity, _card(entity, series)))
+            .when(kind == "ip", _ip(entity, series))
+            .when(kind.isin("ssn", "phone"), F.concat(kept, _refill(value, _digits(F.regexp_replace(value, r"\D", ""), series))))
             .when(kind.isin("male", "female", "family"), _name(entity, kind, digest, attempt))
             .otherwise(F.concat(kept, _scrambled(value, digest)))
         )
 
-    seed = F.concat_ws("|", F.lit(key), kind, attempt.cast("string"), canonical(entity, kind))
-    return _let(F.sha2(seed, 512), drawn)
+    if not key:
+        raise ValueError("surrogates need a secret key")
+    series = F.concat_ws("|", F.lit(key), kind, attempt.cast("string"))
+    seed = F.concat_ws("|", series, canonical(entity, kind))
+    return let(F.sha2(seed, 512), drawn)
 
 
 def _redrawn(entities: DataFrame, key: str) -> DataFrame | None:
     """Those of ``entities`` (as ``parts_of`` gives them) whose first surrogate was taken already.
 
     Returns ``kind``, ``canonical`` and ``attempt``.
-    A surrogate is taken if a smaller entity of the kind has it or if it is itself an entity of
-    the corpus.  None if every first surrogate stands.
+    A surrogate is taken if a smaller entity of the kind has it.  None if every first surrogate stands.
     """
     pool = (
         entities.withColumn("canonical", canonical(F.col("entity"), F.col("kind")))
@@ -244,13 +285,12 @@ def _redrawn(entities: DataFrame, key: str) -> DataFrame | None:
         .withColumn("attempt", F.lit(0))
     )
     pool, redrawn = materialize(pool, "entities"), None
-    real = pool.select("kind", F.col("canonical").alias("fake"), F.lit("").alias("holder"))
     while True:
         drawn = pool.withColumn(
             "fake", canonical(surrogate(F.col("entity"), F.col("kind"), key, F.col("attempt")), F.col("kind"))
         )
         drawn = materialize(drawn, "entity-surrogates")
-        holders = drawn.select("kind", "fake", F.concat(F.lit("+"), "canonical").alias("holder")).union(real)
+        holders = drawn.select("kind", "fake", F.concat(F.lit("+"), "canonical").alias("holder"))
         taken = holders.groupBy("kind", "fake").agg(F.min("holder").alias("holder"), F.count("*").alias("n")).where("n > 1")
         clash = F.col("holder").isNotNull() & (F.col("holder") != F.concat(F.lit("+"), "canonical"))
         marked = drawn.join(taken.drop("n"), ["kind", "fake"], "left").withColumn("clash", clash)
@@ -326,7 +366,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", output: str
 
     known = F.struct(bare.alias("bare"), names["entity"].alias("names"), F.transform(names, replaced_part).alias("fakes"))
     has, has_names = body.rlike(ANY), body.rlike(rf"(?<![\p{{L}}\p{{N}}_]){TITLED}") & (F.size(names) > 0)
-    clean = F.when(has_names, _let(known, renamed)).otherwise(between)
+    clean = F.when(has_names, let(known, renamed)).otherwise(between)
     again = F.size(F.split(F.array_join(between, "\n"), bare, -1)) - 1
     return docs.select(
         *[c for c in docs.columns if c not in (output, "_attempts", "n_entities")],

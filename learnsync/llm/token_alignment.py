@@ -33,8 +33,8 @@ from pyspark.sql.types import StructField, StructType
 from learnsync.llm.frames import in_small_batches
 from learnsync.session import materialize
 
-# From a space after a visible character to before the next one.
-PIECE = re.compile(r" (?:[^ ]+|(?<!\S) )*")
+# From a space after a visible character to before the next one; a last space stays with its piece.
+PIECE = re.compile(r" (?:[^ ]+|(?<!\S) | \Z)*")
 # A block ends when its distinct pieces have so many characters.
 BLOCK_CHARS = 3_000_000
 # Pairs are numbers: the first vocabulary's id, then this many bits for the second's.

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
+from operator import ne
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,10 @@ from learnsync.llm.frames import in_small_batches
 BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
 HASH = np.uint64(0x9E3779B97F4A7C15)
-PUNCTUATION = ".,;:!?*$&%#|()[]«»“”"
+PUNCTUATION = ".,;:!?*$&%#|()[]«»“”。！？"
+# Marks that end a sentence without a space after them, and the longest piece taken as a word.
+WIDE_ENDS = "。！？"
+LONGEST_WORD = 64
 NGRAMS = (3, 4, 5)
 SENTENCE_WORDS = 40
 SAMPLE_PER_CLASS = 2000
@@ -66,8 +70,28 @@ def _bucket(hashed: np.ndarray) -> np.ndarray:
     return ((hashed ^ (hashed >> np.uint64(29))) * HASH >> np.uint64(64 - BUCKET_BITS)).astype("int32")
 
 
+def split_words(text: str) -> list[str]:
+    """Words between white space; text without any is parted after sentences and into pieces."""
+    for mark in WIDE_ENDS:
+        text = text.replace(mark, f"{mark} ")
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [word[at : at + LONGEST_WORD] for word in words for at in range(0, len(word), LONGEST_WORD)]
+
+
 def ends_sentence(word: str) -> bool:
-    return word[-1] in ".!?"
+    return word[-1] in ".!?。！？"
+
+
+def first_of_run(changed: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Words that don't repeat the one before them in their document.
+
+    ``changed`` compares the joined words of some documents with their neighbours.
+    """
+    fresh = np.append(True, changed)
+    fresh[np.cumsum(lengths)[:-1]] = True
+    return fresh
 
 
 def sentence_starts(ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -120,7 +144,7 @@ class SentenceModel:
         return pd.concat(parts, ignore_index=True) if parts else self._score([])
 
     def _score(self, texts: list[str]) -> pd.DataFrame:
-        words = [text.split() for text in texts]
+        words = [split_words(text) for text in texts]
         lengths = np.array([len(each) for each in words])
         out = pd.DataFrame({"score": np.zeros(len(texts)), "toxic_sentences": 0, "worst_sentence": None})
         out["score"] = 1 / (1 + np.exp(-self.bias))
@@ -129,7 +153,9 @@ class SentenceModel:
         flat = self.word_scores(words)
         ends = flat > ENDS / 2
         starts = sentence_starts(ends, lengths[lengths > 0])
-        counted = (flat - ENDS * ends) * np.append(True, flat[1:] != flat[:-1])
+        joined = list(chain.from_iterable(words))
+        changed = np.fromiter(map(ne, joined[1:], joined), bool, len(joined) - 1)
+        counted = (flat - ENDS * ends) * first_of_run(changed, lengths[lengths > 0])
         logits = np.add.reduceat(counted, starts) + self.bias
         first = np.cumsum(lengths) - lengths
         owners = np.searchsorted(np.cumsum(lengths), starts, side="right")
@@ -158,7 +184,7 @@ def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray, steps: int
     nothing to learn, and the model has no weights.
     """
     ids: dict[str, int] = {}
-    words = [np.fromiter((ids.setdefault(word, len(ids)) for word in text.split()), "int32") for text in texts]
+    words = [np.fromiter((ids.setdefault(word, len(ids)) for word in split_words(text)), "int32") for text in texts]
     kept = [n for n, each in enumerate(words) if each.size]
     weights, bias = np.zeros(BUCKETS), -5.0
     if len(set(labels[kept])) < 2:
@@ -168,7 +194,7 @@ def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray, steps: int
     flat = np.concatenate(words)
     starts = sentence_starts(np.fromiter(map(ends_sentence, ids), bool, len(ids))[flat], lengths)
     owners = np.searchsorted(np.cumsum(lengths), starts, side="right")
-    fresh = np.append(True, flat[1:] != flat[:-1])
+    fresh = first_of_run(flat[1:] != flat[:-1], lengths)
     sentence_of = np.repeat(np.arange(starts.size, dtype="int32"), np.diff(np.append(starts, flat.size)))
     grams, word_of = word_ngrams(list(ids))
 
