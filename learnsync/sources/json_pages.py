@@ -6,7 +6,7 @@ The order of a listing is that of its pages and of the records in them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, path: str, listing: str) -> DataFrame:
     return _with_ids(lines.where(F.json_object_keys("record").isNotNull()).withColumn("listing", F.lit(listing)))
 
 
-def is_whole(body) -> F.Column:
+def is_whole(body: Column) -> Column:
     """Whether a page is a complete JSON array."""
     return F.json_array_length(body).isNotNull()
 
