@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from learnsync.operators.ranking import number_within
 
 TEXTS_PER_BATCH = "512"
+BYTES_PER_BATCH = str(16 << 20)
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """Have texts travel to Python workers in batches that stay small when texts are long.
 
-    Sets the session's number of rows per Arrow batch, which holds until it is set again.
+    Sets the session's rows and bytes per Arrow batch, which hold until they are set again.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     return docs
 

@@ -136,6 +136,42 @@ def test_texts_that_repeat_a_passage_are_still_found(spark):
     assert found == {n: n % 100 for n, _ in rows}
 
 
+def linked_groups(texts: list[str]) -> dict[int, int]:
+    """The smallest index of each text's class, from all pairs, with the letters of words as weights."""
+    sets = []
+    for text in texts:
+        words = text.lower().split()
+        size = min(5, len(words))
+        sets.append({tuple(words[n : n + size]) for n in range(len(words) - size + 1)} if words else set())
+    weigh = lambda shingles: sum(len("".join(words)) for words in shingles)
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if texts[i] == texts[j] or (a & b and weigh(a & b) >= 0.8 * weigh(a | b)):
+                group = [group[j] if g == group[i] else g for g in group]
+    return {n: group.index(g) for n, g in enumerate(group)}
+
+
+@pytest.mark.parametrize("block", [4, 4096])
+def test_groups_of_any_size_equal_brute_force(spark, monkeypatch, block):
+    """Near copies, texts at the edge of a group, and chains of edits; a small block makes all groups large."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    pick, texts = random.Random(11), []
+    for base in range(3):
+        words = prose(base, 90).split()
+        for copy in range(14):
+            edited = list(words)
+            for _ in range(copy % 5):
+                edited[pick.randrange(90)] = "extraordinarily" if copy % 2 else "a"
+            texts.append(" ".join(edited))
+        for step in range(12):
+            words[7 * step] = f"step{step}"
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == linked_groups(texts)
+
+
 def test_large_clusters_are_cut_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     clusters = spark.createDataFrame([(n, 0) for n in range(11)], "node long, root long")
