@@ -22,7 +22,7 @@ from learnsync.llm import (
     toxicity,
     url_filters,
 )
-from learnsync.session import fresh_folder
+from learnsync.session import checkpoint_root
 from learnsync.sources.tables import read_table
 
 SHARDS = 24
@@ -49,6 +49,11 @@ def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get("spark.learnsync.surrogateKey", None) or secrets.token_hex(16)
 
 
+def count_cache(spark: SparkSession) -> str:
+    """Where token counts are kept between calls: ``spark.learnsync.tokenCounts``, or a folder below the checkpoint folder."""
+    return spark.conf.get("spark.learnsync.tokenCounts", None) or f"{checkpoint_root(spark)}/token-counts"
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Documents whose labels are kept for measuring accuracy: a quarter, by a checksum of the id."""
     checksum = F.crc32(F.col(doc_id).cast("string").cast("binary"))
@@ -127,10 +132,9 @@ def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's size in bytes and tokens, counted through a new digest cache."""
+    """Every document's size in bytes and tokens; only texts that no earlier call has met are encoded."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    cache = fresh_folder(spark, "token-counts")
-    counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), cache)
+    counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), count_cache(spark))
     return counted.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
