@@ -9,7 +9,9 @@ from learnsync.functions.numbers import epoch_seconds_to_ms
 from learnsync.operators.dedup import keep_last_per_key
 from learnsync.operators.entities import CONTACTS
 from learnsync.operators.reconcile import mapped_ids
-from learnsync.streaming.common import landed_path, landed_schema, read_batches, run_available
+from learnsync.plans.state import KeyedTable, StateStore
+from learnsync.session import materialize
+from learnsync.streaming.common import landed_path, landed_schema, run_available
 
 
 def stream_learner_changes(
@@ -21,36 +23,36 @@ def stream_learner_changes(
 ) -> DataFrame:
     """Consume landed learner rows and return each learner's newest record with its action.
 
-    A streaming aggregation keeps the newest row (highest ``ord``) per learner in the state
-    store and emits, per micro-batch, the learners whose newest row changed; each emission is
-    written under its batch id.  The result is the newest emitted row per learner, so it does
-    not depend on how the rows were split into micro-batches or on restarts.  Every landed row
-    counts, however late.
+    Micro-batch ``b`` merges its newest row (highest ``ord``) per learner into version ``b`` of a keyed
+    table and commits version ``b + 1``; only the buckets that its learners fall into are rewritten, and
+    a replayed micro-batch rebuilds the same version.  So the table has one row per learner however
+    long the stream runs, and does not depend on how the rows were split into micro-batches or on
+    restarts.  Every landed row counts, however late.
     """
     root = work_root.rstrip("/")
     schema = landed_schema(spark, source)
+    store = StateStore(spark, f"{root}/state")
+    newest = KeyedTable(store, "newest", ["id"], schema, lambda old, new: keep_last_per_key(old.unionByName(new), ["id"], "ord"))
+    if store.latest_version() is None:
+        newest.start(0)
+        store.commit(0, "empty")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(landed_path(source))
-    others = [c for c in schema.fieldNames() if c not in ("id", "ord")]
-    newest = rows.groupBy("id").agg(F.max(F.struct("ord", *others)).alias("r")).select(
-        "id", "r.ord", *[F.col(f"r.{c}").alias(c) for c in others]
-    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/newest/batch={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        newest.merge(batch_id + 1, batch_id, materialize(keep_last_per_key(batch, ["id"], "ord"), "learners"))
+        store.commit(batch_id + 1, f"batch-{batch_id}")
 
     query = (
-        newest.writeStream.outputMode("update")
-        .foreachBatch(write)
+        reader.parquet(landed_path(source))
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_available(query)
-    emitted = read_batches(spark, f"{root}/newest", newest.schema).select(*schema.fieldNames())
-    latest = keep_last_per_key(emitted, ["id"], "ord")
+    latest = newest.read(store.latest_version())
     ids = mapped_ids(contact_map, CONTACTS)
     return latest.join(ids, latest["id"] == ids["user_id"], "left").select(
         latest["id"].alias("user_id"),

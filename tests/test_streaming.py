@@ -12,6 +12,7 @@ from learnsync import streaming
 from learnsync.operators import idmaps
 from learnsync.plans import jobs
 from learnsync.plans.staging import Staging
+from learnsync.plans.state import KeyedTable, StateStore
 from learnsync.sources.tables import load_tables
 
 
@@ -45,6 +46,9 @@ def test_learner_changes_stream_equals_batch_after_restart(spark, data_root):
     batch = jobs.keep_last_per_key(spark, str(sf))
     got = {(r.user_id, r.ord, r.email) for r in result.collect()}
     assert got == {(r.id, r.ord, r.email) for r in batch.collect()}
+    store = StateStore(spark, f"{work}/state")
+    assert store.latest_version() == 3
+    assert KeyedTable(store, "newest", ["id"], tables.learner_listing.schema).read(3).count() == len(got)
     mapped = {r.user_id for r in tables.contact_map.where("remote_id is not null").collect()}
     assert all((r.action == "update") == (r.user_id in mapped) for r in result.collect())
 
