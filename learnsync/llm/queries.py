@@ -22,7 +22,7 @@ from learnsync.llm import (
     toxicity,
     url_filters,
 )
-from learnsync.session import checkpoint_root
+from learnsync.session import fresh_folder
 from learnsync.sources.tables import read_table
 
 SHARDS = 24
@@ -50,8 +50,8 @@ def surrogate_key(spark: SparkSession) -> str:
 
 
 def count_cache(spark: SparkSession) -> str:
-    """Where token counts are kept between calls: ``spark.learnsync.tokenCounts``, or a folder below the checkpoint folder."""
-    return spark.conf.get("spark.learnsync.tokenCounts", None) or f"{checkpoint_root(spark)}/token-counts"
+    """The folder that ``spark.learnsync.tokenCounts`` names, kept between calls, or a new one for each call."""
+    return spark.conf.get("spark.learnsync.tokenCounts", None) or fresh_folder(spark, "token-counts")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -132,7 +132,7 @@ def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's size in bytes and tokens; only texts that no earlier call has met are encoded."""
+    """Every document's size in bytes and tokens; only texts missing from the cache are encoded."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), count_cache(spark))
     return counted.select(
