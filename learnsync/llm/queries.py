@@ -133,11 +133,12 @@ def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens; only texts missing from the cache are encoded."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", n_bytes)
     counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), count_cache(spark))
     return counted.select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_bytes",
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )

@@ -1,8 +1,9 @@
 """Token counts from a cache of content digests.
 
-A text is encoded once in its life: the cache holds the token count for the digest of a text and
-the digest of the tokenizer file.  A run joins its documents to the cache, encodes one copy of each
-text that is missing, appends the new counts and reads every document's count from the cache.
+Texts are encoded in the first run that meets them: the cache holds the token count for the digest of a text and
+the digest of the tokenizer file.  A run encodes the texts that the cache lacks where they are read,
+appends one count per new digest and reads every document's count from the cache.  Texts themselves
+aren't shuffled unless stored counts have to be looked up for them first.
 """
 
 from __future__ import annotations
@@ -86,14 +87,14 @@ def load_counter(path: str) -> JsonCounter | ModelCounter:
     return ModelCounter(path) if path.endswith(".model") else JsonCounter(path)
 
 
-def read_cache(spark: SparkSession, cache: str, version: str) -> DataFrame:
-    """``digest`` and ``n_tokens`` of one tokenizer; empty where nothing has been stored yet."""
+def read_cache(spark: SparkSession, cache: str, version: str) -> DataFrame | None:
+    """``digest`` and ``n_tokens`` of one tokenizer; None where nothing has been stored yet."""
     try:
         stored = spark.read.schema(CACHE_SCHEMA).parquet(cache)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        stored = spark.createDataFrame([], CACHE_SCHEMA)
+        return None
     return stored.where(F.col("tokenizer") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
 
@@ -107,19 +108,20 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, text: str = "
     """
     spark, version = docs.sparkSession, tokenizer_version(tokenizer_file)
     content = F.coalesce(F.col(text), F.lit(""))
-    missing = (
-        docs.select(F.sha2(content, 256).alias("digest"), content.alias("content"))
-        .join(read_cache(spark, cache, version), "digest", "left_anti")
-        .groupBy("digest")
-        .agg(F.first("content").alias("content"))
-    )
+    missing = docs.select(F.sha2(content, 256).alias("digest"), content.alias("content"))
+    stored = read_cache(spark, cache, version)
+    if stored is not None:
+        missing = missing.join(stored, "digest", "left_anti")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = load_counter(tokenizer_file)
         for batch in batches:
-            yield pd.DataFrame({"tokenizer": version, "digest": batch["digest"], "n_tokens": counter.count(batch["content"].tolist())})
+            batch = batch.drop_duplicates("digest")
+            yield pd.DataFrame({"digest": batch["digest"], "n_tokens": counter.count(batch["content"].tolist())})
 
-    in_small_batches(missing).mapInPandas(counted, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    counts = in_small_batches(missing).mapInPandas(counted, "digest string, n_tokens long")
+    new = counts.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    new.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
     known = read_cache(spark, cache, version).select(F.col("digest").alias("_digest"), F.col("n_tokens").alias("_n_tokens"))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != output]
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import zlib
 from collections import Counter
@@ -45,6 +46,13 @@ def test_a_second_count_encodes_nothing(spark, landed, texts):
     assert stored == spark.read.parquet(cache).count() == len(set(texts.values()))
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
+def test_counting_does_not_shuffle_texts(spark, landed):
+    plan = queries.count_tokens(spark, landed)._jdf.queryExecution().executedPlan().toString()
+    assert "octet_length(text#" in plan
+    assert not re.search(r"Project \[[^()]*\btext#", plan)
+
+
 def test_shards_follow_the_stated_law(spark, landed, texts):
     rows = queries.shard_documents(spark, landed).collect()
     sizes = Counter(r.shard for r in rows)
