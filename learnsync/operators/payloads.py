@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnsync.operators.entities import EntitySpec
-from learnsync.operators.ranking import number_within
+from learnsync.operators.ranking import sub_group
 
 CONTACT_TO_ENROLLMENT = "student_class_instance_to_contact"
 COURSE_TO_ENROLLMENT = "course_to_student_class_instance"
@@ -84,15 +84,16 @@ def batch_payloads(records: DataFrame, size: int = DEFAULT_BATCH_SIZE, buckets:
     """Group ``(entity, action, record_key, payload)`` records into requests of at most ``size``.
 
     Records are spread over ``buckets`` by a hash of their key and numbered within their
-    bucket in key order (in parallel, see ``number_within``); consecutive runs of ``size``
-    records form one request, so each bucket has at most one short request.  Request ids and
-    contents depend on the records alone, not on partitioning or run order.  A request holds
-    at most ``size`` records, so no group grows with the data.
+    bucket in a fixed order; consecutive runs of ``size`` records form one request, so each bucket
+    has at most one short request.  Request ids and contents depend on the records alone, not on
+    partitioning or run order.  Payloads are shuffled once, by bucket, and sorted there; a request,
+    the only thing gathered in memory, holds at most ``size`` records.
     """
     if size < 1:
         raise ValueError("batch size must be at least 1")
     keyed = records.withColumn("_bucket", F.pmod(F.xxhash64("record_key"), F.lit(buckets)))
-    numbered = number_within(keyed, ["entity", "action", "_bucket"], ["record_key"], "_n")
+    within = Window.partitionBy("entity", "action", "_bucket").orderBy(sub_group(["record_key"]), "record_key")
+    numbered = keyed.withColumn("_n", F.row_number().over(within) - 1)
     chunked = numbered.withColumn("_chunk", F.floor(F.col("_n") / size).cast("bigint"))
     grouped = chunked.groupBy("entity", "action", "_bucket", "_chunk").agg(
         F.array_sort(F.collect_list(F.struct("_n", "payload"))).alias("_items")

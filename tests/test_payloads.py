@@ -39,3 +39,9 @@ def test_batch_laws(spark):
     assert all(n <= 64 for n in short.values())
     again = batch_payloads(records.repartition(13), size).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, batches))
+
+
+def test_payloads_are_shuffled_once(spark):
+    records = spark.range(500).selectExpr("'contacts' AS entity", "'create' AS action", "string(id) AS record_key", "'{}' AS payload")
+    plan = batch_payloads(records, 7)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
