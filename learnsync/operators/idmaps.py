@@ -95,7 +95,7 @@ def judge_acks(incoming: DataFrame, ledger: DataFrame) -> JudgedAcks:
     )
     other = F.col("owner") != F.col("record_key")
     owned = (F.col("holders") > 1) | ((F.col("holders") == 1) & other)
-    judged = judged.withColumn("reason", F.when(owned, "owned").when(other, "claimed"))
+    judged = materialize(judged.withColumn("reason", F.when(owned, "owned").when(other, "claimed")), "judged-acks")
     rejected = judged.where("reason IS NOT NULL").select("entity", "user_id", "course_id", "remote_id", "reason")
     latest = judged.where("reason IS NULL AND NOT acked").groupBy("entity", "record_key").agg(
         F.max_by(F.struct("user_id", "course_id", "remote_id"), "at").alias("_m")

@@ -19,6 +19,18 @@ def mapped_ids(id_map: DataFrame, spec: EntitySpec) -> DataFrame:
     return id_map.where(F.col("remote_id").isNotNull()).groupBy(*keys).agg(F.max("remote_id").alias("remote_id"))
 
 
+def with_refused(id_map: DataFrame, conflicts: DataFrame, spec: EntitySpec) -> DataFrame:
+    """One CRM id per source key: that of the map, else the one its latest conflict reports.
+
+    Both sides are narrow, so staged records need only one join to find either.
+    """
+    none = F.lit(None).cast("bigint")
+    latest = F.max_by("remote_id", F.struct("received_at", "response_id"))
+    reported = conflicts.groupBy(*spec.keys).agg(latest.alias("_reported")).withColumn("_mapped", none)
+    known = id_map.select(*spec.keys, none.alias("_reported"), F.col("remote_id").alias("_mapped")).unionByName(reported)
+    return known.groupBy(*spec.keys).agg(F.coalesce(F.max("_mapped"), F.max("_reported")).alias("remote_id"))
+
+
 def plan_creates(staged: DataFrame, id_map: DataFrame, spec: EntitySpec) -> DataFrame:
     """Staged records whose key has no CRM id; columns unchanged."""
     return staged.join(mapped_ids(id_map, spec).select(*spec.keys), list(spec.keys), "left_anti")

@@ -71,18 +71,10 @@ def plan_records(
     """
     planned = {}
     for spec in ENTITIES:
-        records = reconcile.with_remote_ids(staged[spec.name], maps[spec.name], spec)
+        ids = maps[spec.name]
         if refused is not None:
-            existing = payloads.latest_conflicts(refused.where(F.col("entity") == spec.name)).select(
-                F.col("record_key").alias("_key"), F.col("remote_id").alias("_existing")
-            )
-            records = (
-                records.withColumn("_key", spec.record_key())
-                .join(existing, "_key", "left")
-                .withColumn("remote_id", F.coalesce("remote_id", "_existing"))
-                .drop("_key", "_existing")
-            )
-        planned[spec.name] = payloads.sync_records(records, spec)
+            ids = reconcile.with_refused(ids, refused.where(F.col("entity") == spec.name), spec)
+        planned[spec.name] = payloads.sync_records(reconcile.with_remote_ids(staged[spec.name], ids, spec), spec)
     return planned
 
 
@@ -120,7 +112,7 @@ class RunResult:
         return spark.read.parquet(f"{self.work_root}/requests/run_id={self.run_id}")
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        """Rows fetched, staged and quarantined, as counted while they were written."""
+        """Rows fetched, staged and quarantined."""
         return spark.read.parquet(f"{self.work_root}/counts/run_id={self.run_id}")
 
 
@@ -156,7 +148,6 @@ def run_sync(
             watermark=read_watermark(store.read("watermark", base)),
             catalog=templates.as_existing(store.read("catalog", base)),
             documents=kept.documents(version),
-            counting=True,
         )
         return complete_run(kept, staging, root, version, base, f"run-{version:06d}", step, still_held)
 

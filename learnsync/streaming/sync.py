@@ -109,7 +109,6 @@ def stream_sync(
             watermark=read_watermark(store.read("watermark", base)),
             catalog=templates.as_existing(store.read("catalog", base)),
             documents=documents,
-            counting=True,
             changes=_changes(intake, documents.answers, listed, new["course_listing"]),
         )
         complete_run(kept, staging, root, version, base, f"batch-{batch_id}")
