@@ -180,6 +180,9 @@ class KeyedTable:
     def read(self, version: int | None) -> DataFrame:
         return self._read(self._places(version))
 
+    def has_rows(self, version: int) -> bool:
+        return bool(self._places(version))
+
     def read_near(self, version: int | None, rows: DataFrame) -> DataFrame:
         """The buckets that the keys of ``rows`` fall into."""
         touched = self._touched(rows)

@@ -91,3 +91,27 @@ def test_only_asked_documents_are_classified(spark, small):
     staging = Staging(spark, small(lms_responses=[made_up | {"response_id": 1, "user_id": 1}]), 1000)
     assert staging._classified("courses/id").count() == 0
     assert staging._classified("users/id").count() == 1
+
+
+def test_bodies_are_not_joined_while_nothing_is_known(spark, small):
+    from learnsync.plans.kept import Kept
+    from learnsync.plans.state import StateStore
+
+    kept, tables = Kept(StateStore(spark, tempfile.mkdtemp(prefix="intake-"))), small(lms_responses=[{"response_id": 1}])
+    responses, _ = kept.not_taken_in(kept.seed(tables), tables)
+    assert responses.count() == 1 and "Join" not in responses._jdf.queryExecution().executedPlan().toString()
+
+
+def test_last_entry_of_a_course_wins_within_its_document(spark):
+    from learnsync.operators.staging import latest_entries, scope_enrollments
+
+    entry = "struct<id:string,name:string>"
+    docs = spark.sql(f"""SELECT user_id, from_json(body, 'first_name string, last_name string, email string, status string,
+        custom_field_4 string, courses array<{entry}>') AS doc FROM VALUES
+        (1, '{{"courses": [{{"id": "7", "name": "a"}}, {{"id": "x"}}, {{"id": "8", "name": "b"}}, {{"id": " 7", "name": "c"}}]}}'),
+        (2, '{{"courses": []}}'), (3, '{{}}'), (4, '{{"courses": [{{"id": "8", "name": "d"}}, null]}}') AS t(user_id, body)""")
+    courses = spark.sql("SELECT id AS course_id, 'k' AS code, 1L AS live_session_datetime, 't' AS session_time FROM VALUES (7L), (8L) AS t(id)")
+    last = scope_enrollments(docs, courses, last_only=True)
+    assert sorted((r.user_id, r.course_id, r.pos, r.course_name) for r in last.collect()) == [(1, 7, 3, "c"), (1, 8, 2, "b"), (4, 8, 0, "d")]
+    grouped = latest_entries(scope_enrollments(docs, courses))
+    assert sorted(map(str, grouped.select(*last.columns).collect())) == sorted(map(str, last.collect()))
