@@ -15,7 +15,8 @@ Order of work:
 
 The run id is derived from the state version being built, so a run that stops anywhere
 before step 5 commits is repeated under the same run id, replaces its partial outbox and
-stages the same state again: nothing is lost or sent twice.  A run that starts while another one
+stages the same state again: nothing is lost or sent twice.  What the stopped run took in is
+used again unless more has landed since.  A run that starts while another one
 is building the same version stops before it writes anything.
 """
 
@@ -140,7 +141,7 @@ def run_sync(
         step("claimed")
         kept = Kept(store)
         base = kept.seed(tables) if current is None else current
-        kept.take_in(version, base, *kept.not_taken_in(base, tables))
+        kept.take_in_once(version, base, tables)
         staging = Staging(
             spark,
             tables,

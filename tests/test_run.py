@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from learnsync.plans import jobs
 from learnsync.plans import run as run_plan
+from learnsync.plans.kept import Kept
 from learnsync.plans.state import StateStore
 from learnsync.sources.tables import load_tables
 
@@ -95,3 +96,20 @@ def test_stop_at_any_step_resumes(spark, tables, clean_run, stop_at):
     assert (resumed.run_id, resumed.version) == (clean.run_id, 1)
     assert StateStore(spark, f"{work}/state").latest_version() == 1
     assert _outbox_rows(spark, resumed) == _outbox_rows(spark, clean)
+
+
+def test_resumed_run_parses_again_only_if_more_has_landed(spark, tables, monkeypatch):
+    parsed, take_in = [], Kept.take_in
+    monkeypatch.setattr(Kept, "take_in", lambda self, *given: parsed.append(given) or take_in(self, *given))
+    work = tempfile.mkdtemp(prefix="run-parsed-")
+
+    def stop(step):
+        if step == "staged":
+            raise Stop(step)
+
+    fewer = tables.replace(lms_responses=tables.lms_responses.where("response_id % 2 = 0"))
+    for given, times in ((fewer, 1), (fewer, 1), (tables, 2)):
+        with pytest.raises(Stop):
+            run_plan.run_sync(spark, given, work, jobs.DEFAULT_RUN_MS, on_step=stop)
+        assert len(parsed) == times
+    assert Kept(StateStore(spark, f"{work}/state")).responses.read(1).count() == tables.lms_responses.count()
